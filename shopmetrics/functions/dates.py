@@ -5,38 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month names, in calendar order, matched case-insensitively.
-MONTH_NAMES = [
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-]
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_SLASH = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+_PAIR_DASH = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+_PAIR_SLASH = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+_MONTH_DAY_YEAR = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
+_DAY_MONTH_YEAR = r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$"
 
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_ISO_SLASH = r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$"
-# Two two-digit fields and a year, with the same separator twice.
-_PAIR_YEAR = r"^([0-9]{2})([-/])([0-9]{2})\2([0-9]{4})$"
-_MONTH_DAY_YEAR = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
-_DAY_MONTH_YEAR = r"^([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})$"
 
-
-def _month_number(name: Column) -> Column:
-    months = F.create_map(*[x for i, m in enumerate(MONTH_NAMES) for x in (F.lit(m), F.lit(i + 1))])
-    return F.try_element_at(months, F.lower(name))
-
-
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    """A checked calendar date; impossible dates such as 31 February give NULL."""
-    text = F.concat_ws(
-        "-",
-        F.lpad(year.cast("string"), 4, "0"),
-        F.lpad(month.cast("string"), 2, "0"),
-        F.lpad(day.cast("string"), 2, "0"),
-    )
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def _pair(c: Column, sep: str) -> Column:
+    """NN?NN?yyyy: the first field is the day when above 12, else the month."""
+    day_first = F.substring(c, 1, 2).cast("int") > 12
+    return F.when(day_first, F.try_to_date(c, f"dd{sep}MM{sep}yyyy")).otherwise(F.try_to_date(c, f"MM{sep}dd{sep}yyyy"))
 
 
 def parse_date(c: Column, month_names: bool = True) -> Column:
@@ -45,32 +25,24 @@ def parse_date(c: Column, month_names: bool = True) -> Column:
     Shapes: ``yyyy-MM-dd``, ``yyyy/MM/dd``, ``NN-NN-yyyy`` and ``NN/NN/yyyy``
     with two-digit fields (the first field is the day when above 12, else the
     month), and with ``month_names`` also ``Month d, yyyy`` and
-    ``d Month yyyy``. The whole text must match: no trimming, and text with a
-    time part gives NULL. The month-first rule is kept even where the writer
-    meant day-first, so results are stable across runs.
+    ``d Month yyyy`` with full English month names in any case. The whole
+    text must match one shape (no trimming; text with a time part gives
+    NULL); impossible dates such as 31 February give NULL. The month-first
+    rule is kept even where the writer meant day-first, so results are stable.
+
+    Each shape is recognised by a regular expression and parsed by Spark's
+    strict, case-insensitive date parser, so the work stays in generated code.
     """
-    first = _group(c, _PAIR_YEAR, 1)
-    second = _group(c, _PAIR_YEAR, 3)
-    pair_date = F.when(
-        first > 12, _ymd(_group(c, _PAIR_YEAR, 4), second, first)
-    ).otherwise(_ymd(_group(c, _PAIR_YEAR, 4), first, second))
     result = (
-        F.when(c.rlike(_ISO), _ymd(_group(c, _ISO, 1), _group(c, _ISO, 2), _group(c, _ISO, 3)))
-        .when(c.rlike(_ISO_SLASH), _ymd(_group(c, _ISO_SLASH, 1), _group(c, _ISO_SLASH, 2), _group(c, _ISO_SLASH, 3)))
-        .when(c.rlike(_PAIR_YEAR), pair_date)
+        F.when(c.rlike(_ISO), F.try_to_date(c, "yyyy-MM-dd"))
+        .when(c.rlike(_ISO_SLASH), F.try_to_date(c, "yyyy/MM/dd"))
+        .when(c.rlike(_PAIR_DASH), _pair(c, "-"))
+        .when(c.rlike(_PAIR_SLASH), _pair(c, "/"))
     )
     if month_names:
-        mdy = _ymd(
-            _group(c, _MONTH_DAY_YEAR, 3),
-            _month_number(F.regexp_extract(c, _MONTH_DAY_YEAR, 1)),
-            _group(c, _MONTH_DAY_YEAR, 2),
-        )
-        dmy = _ymd(
-            _group(c, _DAY_MONTH_YEAR, 3),
-            _month_number(F.regexp_extract(c, _DAY_MONTH_YEAR, 2)),
-            _group(c, _DAY_MONTH_YEAR, 1),
+        result = result.when(c.rlike(_MONTH_DAY_YEAR), F.try_to_date(c, "MMMM d, yyyy")).when(
+            c.rlike(_DAY_MONTH_YEAR), F.try_to_date(c, "d MMMM yyyy")
         )
-        result = result.when(c.rlike(_MONTH_DAY_YEAR), mdy).when(c.rlike(_DAY_MONTH_YEAR), dmy)
     return result
 
 

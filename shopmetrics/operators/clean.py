@@ -9,6 +9,8 @@ later step still needs (ids as written, keep-rule inputs) are carried under a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +36,33 @@ PLACEHOLDER_EMAIL_STARTS = ["test@", "fake@", "noemail@", "none@", "na@", "abc@"
 PLACEHOLDER_EMAIL_VALUES = ["na", "none", "n/a"]
 
 
-def clean_email(raw: Column) -> Column:
-    """Trim, drop every space, drop '..' pairs, strip edge dots, lower-case, fix typos."""
+def email_base(raw: Column) -> Column:
+    """Trim, drop every space, drop '..' pairs (an odd run keeps one dot), strip edge dots, lower-case."""
     e = F.replace(F.replace(F.trim(raw), F.lit(" "), F.lit("")), F.lit(".."), F.lit(""))
-    e = F.lower(F.btrim(e, F.lit(".")))
+    return F.lower(F.btrim(e, F.lit(".")))
+
+
+def fix_email_domain(e: Column) -> Column:
+    """Repair the first matching misspelt domain ending."""
     fixed = None
     for wrong, right in EMAIL_DOMAIN_FIXES:
         repaired = F.concat(e.substr(F.lit(1), F.length(e) - F.lit(len(wrong))), F.lit(right))
-        fixed = (F.when(e.endswith(wrong), repaired) if fixed is None else fixed.when(e.endswith(wrong), repaired))
+        fixed = F.when(e.endswith(wrong), repaired) if fixed is None else fixed.when(e.endswith(wrong), repaired)
     return fixed.otherwise(e)
 
 
+def with_clean_email(df: DataFrame, raw_col: str) -> DataFrame:
+    """Add ``email`` and ``email_invalid`` from ``raw_col``.
+
+    Each step is its own projection so the cleaned address is computed once
+    and then referenced, instead of repeating the whole expression inside
+    every typo and placeholder test.
+    """
+    staged = df.withColumn("_email_base", email_base(F.col(raw_col)))
+    staged = staged.withColumn("email", fix_email_domain(F.col("_email_base")))
+    return staged.withColumn("email_invalid", email_invalid(F.col("email"))).drop("_email_base")
+
+
 def email_invalid(email: Column) -> Column:
     """True for placeholder or missing cleaned addresses."""
     cond = email.isNull() | email.isin(PLACEHOLDER_EMAIL_VALUES)
@@ -98,21 +116,21 @@ def clean_segment(raw: Column) -> Column:
     return F.when(is_blank(raw), F.lit("Unassigned")).otherwise(sentence_case(raw))
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Typed customer columns plus the keep-rule inputs."""
-    incomplete = name_incomplete(F.col("first_name"), F.col("last_name"))
-    email = clean_email(F.col("email"))
-    age = clean_age(F.col("age"))
-    return raw.select(
+def clean_customers(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
+    """Typed customer columns plus the keep-rule inputs.
+
+    ``carry`` columns (for example the whole raw row) are passed through unchanged;
+    every ``clean_*`` function takes them.
+    """
+    first = raw.select(
+        *carry,
         F.col("customer_id").alias("raw_customer_id"),
         parse_id(F.col("customer_id"), trim=True).alias("customer_id"),
-        email.alias("email"),
-        email_invalid(email).alias("email_invalid"),
-        clean_name(F.col("first_name"), incomplete).alias("first_name"),
-        clean_name(F.col("last_name"), incomplete).alias("last_name"),
-        incomplete.alias("name_incomplete"),
-        age.alias("age"),
-        age.isNull().alias("age_invalid"),
+        F.col("email").alias("_raw_email"),
+        F.col("first_name").alias("_raw_first"),
+        F.col("last_name").alias("_raw_last"),
+        name_incomplete(F.col("first_name"), F.col("last_name")).alias("name_incomplete"),
+        clean_age(F.col("age")).alias("age"),
         clean_gender(F.col("gender")).alias("gender"),
         clean_country(F.col("country")).alias("country"),
         F.col("acquisition_source"),
@@ -120,6 +138,31 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         yes_no_flag(F.col("is_subscribed"), trim=True).alias("is_subscribed"),
         clean_segment(F.col("customer_segment")).alias("customer_segment"),
     )
+    staged = with_clean_email(first, "_raw_email")
+    incomplete = F.col("name_incomplete")
+    return staged.select(
+        *[c for c in staged.columns if c not in _CUSTOMER_STAGED],
+        "customer_id",
+        "email",
+        "email_invalid",
+        clean_name(F.col("_raw_first"), incomplete).alias("first_name"),
+        clean_name(F.col("_raw_last"), incomplete).alias("last_name"),
+        "name_incomplete",
+        "age",
+        F.col("age").isNull().alias("age_invalid"),
+        "gender",
+        "country",
+        "acquisition_source",
+        "signup_date",
+        "is_subscribed",
+        "customer_segment",
+    )
+
+
+_CUSTOMER_STAGED = {
+    "customer_id", "_raw_email", "_raw_first", "_raw_last", "name_incomplete", "age", "gender", "country",
+    "acquisition_source", "signup_date", "is_subscribed", "customer_segment", "email", "email_invalid",
+}
 
 
 CUSTOMER_COLUMNS = [
@@ -167,8 +210,9 @@ def clean_discount(raw: Column) -> Column:
     return F.when(low.rlike(pattern), F.regexp_extract(low, pattern, 1).cast("int")).otherwise(F.lit(0))
 
 
-def clean_campaigns(raw: DataFrame) -> DataFrame:
+def clean_campaigns(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     return raw.select(
+        *carry,
         F.col("campaign_id").alias("raw_campaign_id"),
         parse_id(F.col("campaign_id")).alias("campaign_id"),
         F.col("campaign_name"),
@@ -196,9 +240,10 @@ CAMPAIGN_COLUMNS = [
 _CLICK_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
+def clean_events(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     click = F.col("click_timestamp")
     return raw.select(
+        *carry,
         F.col("event_id").alias("raw_event_id"),
         F.col("campaign_id").alias("raw_campaign_id"),
         F.col("customer_id").alias("raw_customer_id"),
@@ -249,11 +294,12 @@ def clean_quantity(raw: Column) -> Column:
     return F.when(q > 0, q)
 
 
-def clean_transactions(raw: DataFrame, fold_synonyms: bool = True) -> DataFrame:
+def clean_transactions(raw: DataFrame, fold_synonyms: bool = True, carry: Sequence[Column] = ()) -> DataFrame:
     revenue = decimal_or_null(F.col("revenue"), 10, 2)
     discount = decimal_or_null(F.col("discount_applied"), 5, 2)
     channel = normalize_channel(F.col("source_channel")) if fold_synonyms else clean_label(F.col("source_channel"))
     return raw.select(
+        *carry,
         F.col("transaction_id").alias("raw_transaction_id"),
         F.col("customer_id").alias("raw_customer_id"),
         F.col("campaign_id").alias("raw_campaign_id"),
@@ -290,8 +336,9 @@ def clean_count(raw: Column) -> Column:
     return F.when(~is_blank(raw), decimal_or_null(raw, 15, 1))
 
 
-def clean_spend(raw: DataFrame) -> DataFrame:
+def clean_spend(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     return raw.select(
+        *carry,
         F.col("date").alias("raw_date"),
         parse_date_numeric(F.col("date")).alias("spend_date"),
         F.lower(F.trim(F.col("channel"))).alias("channel"),
@@ -312,11 +359,12 @@ LANDING_PAGES = {"/home": "Home", "/products": "Products", "/sale": "Sale", "/ca
 _SESSION_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
-def clean_sessions(raw: DataFrame) -> DataFrame:
+def clean_sessions(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     traffic = F.col("traffic_source")
     duration = decimal_or_null(F.col("session_duration_seconds"), 38, 6)
     bot = F.col("is_bot")
     return raw.select(
+        *carry,
         F.col("session_id").alias("raw_session_id"),
         F.col("customer_id").alias("raw_customer_id"),
         F.col("campaign_id").alias("raw_campaign_id"),

@@ -8,6 +8,8 @@ quarantine of rejected rows and the load reconciliation can never disagree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +61,8 @@ def customer_reject_reason() -> Column:
     )
 
 
-def cleaned_customers(raw_customers: DataFrame) -> DataFrame:
-    return clean_customers(raw_customers).withColumn("reject_reason", customer_reject_reason())
+def cleaned_customers(raw_customers: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
+    return clean_customers(raw_customers, carry).withColumn("reject_reason", customer_reject_reason())
 
 
 def load_customers(raw_customers: DataFrame) -> DataFrame:
@@ -79,8 +81,8 @@ def load_customers(raw_customers: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- campaigns
 
 
-def cleaned_campaigns(raw_campaigns: DataFrame) -> DataFrame:
-    return clean_campaigns(raw_campaigns).withColumn(
+def cleaned_campaigns(raw_campaigns: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
+    return clean_campaigns(raw_campaigns, carry).withColumn(
         "reject_reason", _id_reason([("raw_campaign_id", "campaign_id")])
     )
 
@@ -99,8 +101,8 @@ def load_email_campaigns(raw_campaigns: DataFrame) -> DataFrame:
 EVENT_ID_PAIRS = [("raw_event_id", "event_id"), ("raw_campaign_id", "campaign_id"), ("raw_customer_id", "customer_id")]
 
 
-def cleaned_events(raw_events: DataFrame) -> DataFrame:
-    return clean_events(raw_events).withColumn("reject_reason", _id_reason(EVENT_ID_PAIRS))
+def cleaned_events(raw_events: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
+    return clean_events(raw_events, carry).withColumn("reject_reason", _id_reason(EVENT_ID_PAIRS))
 
 
 def keep_latest_event(events: DataFrame) -> DataFrame:
@@ -130,8 +132,8 @@ def load_email_events(raw_events: DataFrame, campaigns: DataFrame, customers: Da
 TRANSACTION_ID_PAIRS = [("raw_transaction_id", "transaction_id"), ("raw_customer_id", "customer_id")]
 
 
-def cleaned_transactions(raw_transactions: DataFrame) -> DataFrame:
-    return clean_transactions(raw_transactions).withColumn("reject_reason", _id_reason(TRANSACTION_ID_PAIRS))
+def cleaned_transactions(raw_transactions: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
+    return clean_transactions(raw_transactions, carry=carry).withColumn("reject_reason", _id_reason(TRANSACTION_ID_PAIRS))
 
 
 def keep_latest_transaction(transactions: DataFrame) -> DataFrame:
@@ -161,8 +163,8 @@ def spend_reject_reason() -> Column:
     )
 
 
-def cleaned_spend(raw_spend: DataFrame) -> DataFrame:
-    return clean_spend(raw_spend).withColumn("reject_reason", spend_reject_reason())
+def cleaned_spend(raw_spend: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
+    return clean_spend(raw_spend, carry).withColumn("reject_reason", spend_reject_reason())
 
 
 def spend_key_text(date: Column, channel: Column) -> Column:
@@ -214,8 +216,8 @@ def session_reject_reason() -> Column:
     )
 
 
-def cleaned_sessions(raw_sessions: DataFrame) -> DataFrame:
-    return clean_sessions(raw_sessions).withColumn("reject_reason", session_reject_reason())
+def cleaned_sessions(raw_sessions: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
+    return clean_sessions(raw_sessions, carry).withColumn("reject_reason", session_reject_reason())
 
 
 def keep_latest_session(sessions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,38 +28,58 @@ RAW_OF_TABLE = {
 }
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    channels: DataFrame
-    customers: DataFrame
-    email_campaigns: DataFrame
-    email_events: DataFrame
-    transactions: DataFrame
-    marketing_spend: DataFrame
-    website_sessions: DataFrame
+    """The seven warehouse tables, each built on first use.
+
+    A table is either a lazy plan over the raw exports (``from_raw``) or the
+    newest committed version in storage (``read``). Building a plan costs
+    analysis time on the driver, so a report that needs two tables never pays
+    for the other five.
+    """
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    channels = property(lambda self: self.table("channels"))
+    customers = property(lambda self: self.table("customers"))
+    email_campaigns = property(lambda self: self.table("email_campaigns"))
+    email_events = property(lambda self: self.table("email_events"))
+    transactions = property(lambda self: self.table("transactions"))
+    marketing_spend = property(lambda self: self.table("marketing_spend"))
+    website_sessions = property(lambda self: self.table("website_sessions"))
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw: RawExports) -> Warehouse:
         """Every table as a lazy plan over the raw exports; nothing runs yet."""
-        customers = loads.load_customers(raw.customers)
-        campaigns = loads.load_email_campaigns(raw.email_campaigns)
-        return cls(
-            channels=build_channels(spark),
-            customers=customers,
-            email_campaigns=campaigns,
-            email_events=loads.load_email_events(raw.email_events, campaigns, customers),
-            transactions=loads.load_transactions(raw.transactions, customers),
-            marketing_spend=loads.load_marketing_spend(raw.marketing_spend),
-            website_sessions=loads.load_web_sessions(raw.web_sessions, customers),
-        )
+        w: Warehouse
+
+        def builders() -> dict[str, Callable[[], DataFrame]]:
+            return {
+                "channels": lambda: build_channels(spark),
+                "customers": lambda: loads.load_customers(raw.customers),
+                "email_campaigns": lambda: loads.load_email_campaigns(raw.email_campaigns),
+                "email_events": lambda: loads.load_email_events(raw.email_events, w.email_campaigns, w.customers),
+                "transactions": lambda: loads.load_transactions(raw.transactions, w.customers),
+                "marketing_spend": lambda: loads.load_marketing_spend(raw.marketing_spend),
+                "website_sessions": lambda: loads.load_web_sessions(raw.web_sessions, w.customers),
+            }
+
+        w = cls(builders())
+        return w
 
     @classmethod
     def read(cls, spark: SparkSession, warehouse_dir: str) -> Warehouse:
         """The newest committed version of every table under ``warehouse_dir``."""
-        return cls(**{name: read_table(spark, f"{warehouse_dir}/{name}") for name in LOAD_ORDER})
+        return cls({name: (lambda n=name: read_table(spark, f"{warehouse_dir}/{n}")) for name in LOAD_ORDER})
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self.table(name) for name in LOAD_ORDER}
 
 
 def build_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -106,13 +126,12 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, run
             write_version(builders[name](), table_dir, version)
         written[name] = read_table(spark, table_dir, version)
 
-    raw_frames = raw.by_name()
     rows = []
     for name in LOAD_ORDER:
         if name == "channels":
             raw_rows = F.lit(len(CHANNEL_SEED)).cast("bigint")
         else:
-            raw_rows = raw_frames[RAW_OF_TABLE[name]].select(F.count(F.lit(1))).scalar()
+            raw_rows = raw.table(RAW_OF_TABLE[name]).select(F.count(F.lit(1))).scalar()
         rows.append(
             written[name]
             .agg(F.count(F.lit(1)).alias("loaded_rows"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,37 +76,36 @@ def columns_match(df: DataFrame, name: str) -> bool:
     return list(df.columns) == [f.name for f in RAW_SCHEMAS[name].fields]
 
 
-@dataclass(frozen=True)
 class RawExports:
-    """The six raw exports of one load, read lazily from one folder."""
+    """The six raw exports of one load, each read (and its columns checked) on first use."""
 
-    customers: DataFrame
-    email_campaigns: DataFrame
-    email_events: DataFrame
-    transactions: DataFrame
-    marketing_spend: DataFrame
-    web_sessions: DataFrame
+    def __init__(self, readers: dict[str, Callable[[], DataFrame]]):
+        self._readers = readers
+        self._read: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = self._readers[name]()
+        return self._read[name]
+
+    customers = property(lambda self: self.table("raw_customers"))
+    email_campaigns = property(lambda self: self.table("raw_email_campaigns"))
+    email_events = property(lambda self: self.table("raw_email_events"))
+    transactions = property(lambda self: self.table("raw_transactions"))
+    marketing_spend = property(lambda self: self.table("raw_marketing_spend"))
+    web_sessions = property(lambda self: self.table("raw_web_sessions"))
 
     @classmethod
     def read(cls, spark: SparkSession, base_dir: str) -> RawExports:
-        return cls(
-            customers=read_raw(spark, base_dir, "raw_customers"),
-            email_campaigns=read_raw(spark, base_dir, "raw_email_campaigns"),
-            email_events=read_raw(spark, base_dir, "raw_email_events"),
-            transactions=read_raw(spark, base_dir, "raw_transactions"),
-            marketing_spend=read_raw(spark, base_dir, "raw_marketing_spend"),
-            web_sessions=read_raw(spark, base_dir, "raw_web_sessions"),
-        )
+        return cls({name: (lambda n=name: read_raw(spark, base_dir, n)) for name in RAW_COLUMNS})
+
+    @classmethod
+    def of(cls, frames: dict[str, DataFrame]) -> RawExports:
+        """Wrap DataFrames already at hand (keys are raw export names)."""
+        return cls({name: (lambda df=df: df) for name, df in frames.items()})
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "raw_customers": self.customers,
-            "raw_email_campaigns": self.email_campaigns,
-            "raw_email_events": self.email_events,
-            "raw_transactions": self.transactions,
-            "raw_marketing_spend": self.marketing_spend,
-            "raw_web_sessions": self.web_sessions,
-        }
+        return {name: self.table(name) for name in RAW_COLUMNS}
 
 
 def land_raw_exports(spark: SparkSession, base_dir: str, landing_dir: str) -> DataFrame:
