@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.params import DEFAULT_WINDOW
-from shopmetrics.plans import ab, cleaning, dq, eda, finance, segments, trends
+from shopmetrics import streaming
+from shopmetrics.plans import ab, cleaning, dq, eda, export, finance, incremental, reports, segments, trends
 from shopmetrics.plans.warehouse import Warehouse, build_warehouse
 from shopmetrics.plans.warehouse import refresh_warehouse as _refresh
 from shopmetrics.session import new_run_dir
@@ -303,3 +304,86 @@ def seg_campaign_top_n(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seg_customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     return segments.seg_customer_segments(_wh(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- report run and exports
+
+
+def run_analysis_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.run_analysis_reports(spark, raw_dir, new_run_dir(spark, "reports"))
+
+
+def export_clean_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "export")
+    _refresh(spark, raw_dir, f"{run_dir}/warehouse")
+    return export.export_clean_csv(Warehouse.read(spark, f"{run_dir}/warehouse"), f"{run_dir}/csv")
+
+
+# ---------------------------------------------------------------- incremental and streaming loads
+#
+# The incremental jobs replay the raw export as a series of arrivals: the
+# ingestion span is cut into equal slices, each run merges one slice, and a
+# final run with nothing new shows that a rerun changes nothing.
+
+INCREMENTAL_RUNS = 4
+
+
+def _incremental(raw: DataFrame, run_one) -> DataFrame:
+    for until in incremental.arrival_cutoffs(raw, INCREMENTAL_RUNS):
+        run_one(until)
+    return run_one(None)
+
+
+def incremental_load_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "incremental-transactions")
+    raw = _raw(spark, raw_dir)
+    customers = _wh(spark, raw_dir).customers
+    return _incremental(
+        raw.transactions,
+        lambda until: incremental.incremental_load_transactions(spark, state, raw.transactions, customers, until),
+    )
+
+
+def incremental_load_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "incremental-sessions")
+    raw = _raw(spark, raw_dir)
+    customers = _wh(spark, raw_dir).customers
+    return _incremental(
+        raw.web_sessions,
+        lambda until: incremental.incremental_load_sessions(spark, state, raw.web_sessions, customers, until),
+    )
+
+
+def incremental_load_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "incremental-spend")
+    raw = _raw(spark, raw_dir)
+    return _incremental(
+        raw.marketing_spend,
+        lambda until: incremental.incremental_load_spend(spark, state, raw.marketing_spend, until),
+    )
+
+
+def incremental_load_events(spark: SparkSession, raw_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "incremental-events")
+    raw = _raw(spark, raw_dir)
+    w = _wh(spark, raw_dir)
+    return _incremental(
+        raw.email_events,
+        lambda until: incremental.incremental_load_events(spark, state, raw.email_events, w.email_campaigns, w.customers, until),
+    )
+
+
+def stream_load_email_events(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return streaming.stream_load_email_events(spark, raw_dir, new_run_dir(spark, "stream-events"), w.email_campaigns, w.customers)
+
+
+def stream_campaign_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return streaming.stream_campaign_engagement(
+        spark, raw_dir, new_run_dir(spark, "stream-engagement"), w.email_campaigns, w.customers
+    )
+
+
+def stream_spend_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streaming.stream_spend_daily(spark, raw_dir, new_run_dir(spark, "stream-spend"))

@@ -144,7 +144,7 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, run
     version = _committed_in_run(spark, report_dir, run_id)
     if version is None:
         version = new_version_name(run_id)
-        write_version(report.coalesce(1), report_dir, version)
+        write_version(report.repartition(1), report_dir, version)
     return read_table(spark, report_dir, version)
 
 

@@ -65,3 +65,41 @@ def read_table(spark: SparkSession, table_dir: str, version: str | None = None)
     if version is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return spark.read.parquet(f"{table_dir}/v={version}")
+
+
+# ---------------------------------------------------------------- state tables
+#
+# Incremental and streaming loads keep their table as a sequence of versions
+# named ``<sequence>.<tag>``. The tag records what the version has absorbed
+# (an ingestion-time mark or a stream batch id), so the table and its progress
+# change together in one commit: a run stopped before the commit leaves the
+# old version and old progress in place, and a rerun redoes exactly the same
+# work.
+
+
+def state_versions(spark: SparkSession, table_dir: str, committed_only: bool = True) -> list[tuple[int, str]]:
+    """(sequence, tag) of the versions under ``table_dir``, oldest first."""
+    out = []
+    for name in list_versions(spark, table_dir, committed_only):
+        seq, _, tag = name.partition(".")
+        if seq.isdigit():
+            out.append((int(seq), tag))
+    return sorted(out)
+
+
+def latest_state(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, str | None]:
+    """The newest committed state version and its tag, or (None, None)."""
+    versions = state_versions(spark, table_dir)
+    if not versions:
+        return None, None
+    seq, tag = versions[-1]
+    return read_table(spark, table_dir, f"{seq:010d}.{tag}"), tag
+
+
+def commit_state(spark: SparkSession, df: DataFrame, table_dir: str, tag: str) -> DataFrame:
+    """Write ``df`` as the next state version tagged ``tag`` and return it read back."""
+    every = state_versions(spark, table_dir, committed_only=False)
+    seq = (every[-1][0] + 1) if every else 1
+    name = f"{seq:010d}.{tag}"
+    write_version(df, table_dir, name)
+    return read_table(spark, table_dir, name)
