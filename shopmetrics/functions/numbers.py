@@ -32,8 +32,24 @@ def ratio(numerator: Column, denominator: Column, scale: int = 2, times: int = 1
     Computed in decimal so that the rounding is exact (no binary floating error
     at the half-way point); NULL when the denominator is NULL or zero.
     """
-    # decimal(18,2) operands keep 16 digits after the point in the quotient,
+    # decimal(22,4) operands keep 12 digits after the point in the quotient,
     # far more than the rounding needs.
-    num = numerator.cast("decimal(18,2)") * F.lit(times).cast("decimal(3,0)")
-    den = denominator.cast("decimal(18,2)")
+    num = numerator.cast("decimal(22,4)") * F.lit(times).cast("decimal(3,0)")
+    den = denominator.cast("decimal(22,4)")
     return F.round(F.when(den != 0, num / den), scale).cast("double")
+
+
+# The same rounding rule for DuckDB, as SQL macros used by the reference SQL
+# that tests compare the reports with: ``half_up_ratio(x, y, s, t)`` is
+# x / y * t rounded half away from zero to s decimals, computed on integers;
+# ``pct(n, d)`` is a percentage of counts and ``per(a, b)`` a quotient of
+# amounts with two decimals (either side may be a count).
+RATIO_SQL_MACROS = """
+CREATE OR REPLACE MACRO half_up_ratio(x, y, s, t) AS
+  CASE WHEN x IS NULL OR y IS NULL OR y = 0 THEN NULL
+       ELSE sign(x) * sign(y) * ((2 * abs(x) * t * CAST(10 ** s AS HUGEINT) + abs(y)) // (2 * abs(y))) / (10 ** s)
+  END;
+CREATE OR REPLACE MACRO pct(n, d) AS half_up_ratio(CAST(n AS HUGEINT), CAST(d AS HUGEINT), 2, 100);
+CREATE OR REPLACE MACRO per(a, b) AS half_up_ratio(CAST(round(a * 100) AS HUGEINT), CAST(round(b * 100) AS HUGEINT), 2, 1);
+CREATE OR REPLACE MACRO per0(a, b) AS half_up_ratio(CAST(round(a * 100) AS HUGEINT), CAST(round(b * 100) AS HUGEINT), 0, 1);
+"""

@@ -124,3 +124,54 @@ __all__ = [
     "ab_click_to_purchase", "ab_engagement", "ab_funnel", "ab_funnel_dropoff", "ab_lift", "ab_revenue",
     "ab_stage_winner",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the loaded tables; tests compare the reports with it.
+
+_EVENT_SIDE_SQL = """
+ev AS (
+  SELECT c.variant, count(*) AS total_sent,
+         count(*) FILTER (WHERE lower(trim(e.sent_status)) = 'delivered') AS delivered,
+         count(*) FILTER (WHERE e.opened = 1) AS opened,
+         count(*) FILTER (WHERE e.clicked = 1) AS clicked,
+         count(*) FILTER (WHERE lower(trim(e.sent_status)) = 'delivered' AND e.opened = 1) AS d_opened,
+         count(*) FILTER (WHERE lower(trim(e.sent_status)) = 'delivered' AND e.clicked = 1) AS d_clicked
+  FROM email_events e JOIN email_campaigns c USING (campaign_id) GROUP BY c.variant),
+od AS (
+  SELECT c.variant, count(*) AS transactions, sum(t.revenue) AS revenue,
+         count(*) FILTER (WHERE lower(trim(t.order_status)) = 'completed' AND lower(trim(t.source_channel)) = 'email') AS purchases
+  FROM transactions t JOIN email_campaigns c USING (campaign_id) GROUP BY c.variant)
+"""
+
+ENGAGEMENT_SQL = "WITH " + _EVENT_SIDE_SQL + """
+SELECT variant, delivered AS delivered_cnt, d_opened AS opened_cnt, d_clicked AS clicked_cnt,
+       pct(d_opened, delivered) AS open_rate, pct(d_clicked, delivered) AS click_rate, pct(d_clicked, d_opened) AS ctor
+FROM ev WHERE delivered > 0
+"""
+
+REVENUE_SQL = "WITH " + _EVENT_SIDE_SQL + """
+SELECT variant, transactions AS total_transactions, revenue AS total_revenue,
+       per(revenue, delivered) AS revenue_per_delivered, per(revenue, clicked) AS revenue_per_click
+FROM ev JOIN od USING (variant)
+"""
+
+CLICK_TO_PURCHASE_SQL = "WITH " + _EVENT_SIDE_SQL + """
+SELECT variant, clicked AS total_clicks, transactions AS total_transactions,
+       pct(transactions, clicked) AS click_to_purchase_rate
+FROM ev JOIN od USING (variant)
+"""
+
+FUNNEL_SQL = "WITH " + _EVENT_SIDE_SQL + """
+SELECT variant, total_sent, delivered, pct(delivered, total_sent) AS sent_to_delivered,
+       opened, pct(opened, delivered) AS delivered_to_opened, clicked, pct(clicked, opened) AS opened_to_clicked,
+       purchases, pct(purchases, clicked) AS clicked_to_purchased, pct(purchases, total_sent) AS overall_conversion
+FROM ev JOIN od USING (variant)
+"""
+
+REFERENCE_SQL = {
+    "ab_engagement": ENGAGEMENT_SQL,
+    "ab_revenue": REVENUE_SQL,
+    "ab_click_to_purchase": CLICK_TO_PURCHASE_SQL,
+    "ab_funnel": FUNNEL_SQL,
+}

@@ -142,3 +142,59 @@ def fin_customers_by_type(w: Warehouse) -> DataFrame:
     return joined.groupBy("channel_type").agg(F.count_distinct("customer_id").alias("customer_count")).select(
         "channel_type", "customer_count", ratio(F.col("customer_count"), total).alias("pct_of_total")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the loaded tables for the default window
+# (2023-01-01 .. 2024-12-30); tests compare the reports with it.
+
+CAC_SQL = """
+WITH s AS (SELECT lower(trim(channel)) AS channel, sum(spend_amount) AS total_spend FROM marketing_spend GROUP BY 1),
+c AS (SELECT lower(trim(acquisition_source)) AS channel, count(DISTINCT customer_id) AS customers_per_source,
+             count(DISTINCT customer_id) FILTER (WHERE signup_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-30') AS new_customers
+      FROM customers GROUP BY 1)
+SELECT channel, total_spend, customers_per_source, new_customers, per(total_spend, new_customers) AS cac
+FROM s JOIN c USING (channel)
+"""
+
+CAC_ALL_CHANNELS_SQL = """
+WITH s AS (SELECT lower(trim(channel)) AS k, sum(spend_amount) AS total_spend FROM marketing_spend GROUP BY 1),
+c AS (SELECT lower(trim(acquisition_source)) AS k, count(DISTINCT customer_id) AS n FROM customers
+      WHERE signup_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-30' GROUP BY 1)
+SELECT ch.channel_name, s.total_spend, coalesce(c.n, 0) AS total_customers, per(s.total_spend, coalesce(c.n, 0)) AS cac
+FROM channels ch LEFT JOIN s ON s.k = ch.channel_name LEFT JOIN c ON c.k = ch.channel_name
+"""
+
+LTV_BY_SOURCE_SQL = """
+SELECT lower(trim(c.acquisition_source)) AS acquisition_source, count(DISTINCT c.customer_id) AS customers,
+       count(*) AS transactions, sum(t.revenue) AS total_revenue,
+       per(sum(t.revenue), count(*)) AS aov, per(count(*), count(DISTINCT c.customer_id)) AS purchase_freq,
+       per(sum(t.revenue), count(DISTINCT c.customer_id)) AS ltv
+FROM customers c JOIN transactions t USING (customer_id)
+WHERE c.signup_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-30'
+GROUP BY 1
+"""
+
+ROAS_SQL = """
+WITH r AS (SELECT lower(trim(source_channel)) AS k, sum(revenue) AS total_revenue FROM transactions
+           WHERE transaction_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-30' GROUP BY 1),
+s AS (SELECT lower(trim(channel)) AS k, sum(spend_amount) AS total_spend FROM marketing_spend
+      WHERE spend_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-30' GROUP BY 1)
+SELECT ch.channel_name, r.total_revenue, s.total_spend, per(r.total_revenue, s.total_spend) AS roas
+FROM channels ch LEFT JOIN r ON r.k = ch.channel_name LEFT JOIN s ON s.k = ch.channel_name
+"""
+
+CUSTOMERS_BY_TYPE_SQL = """
+SELECT ch.channel_type, count(DISTINCT c.customer_id) AS customer_count,
+       pct(count(DISTINCT c.customer_id), (SELECT count(DISTINCT customer_id) FROM customers)) AS pct_of_total
+FROM customers c LEFT JOIN channels ch ON ch.channel_name = lower(trim(c.acquisition_source))
+GROUP BY 1
+"""
+
+REFERENCE_SQL = {
+    "fin_cac": CAC_SQL,
+    "fin_cac_all_channels": CAC_ALL_CHANNELS_SQL,
+    "fin_ltv_by_source": LTV_BY_SOURCE_SQL,
+    "fin_roas": ROAS_SQL,
+    "fin_customers_by_type": CUSTOMERS_BY_TYPE_SQL,
+}

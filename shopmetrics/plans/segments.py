@@ -87,3 +87,39 @@ def seg_customer_segments(w: Warehouse) -> DataFrame:
         ratio(c("total_revenue"), c("transactions"), times=1).alias("aov"),
         ratio(c("transactions"), c("customers"), times=1).alias("purchase_frequency"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the loaded tables; tests compare the reports with it.
+
+CAMPAIGN_RANKING_SQL = """
+WITH ev AS (
+  SELECT campaign_id, count(*) FILTER (WHERE lower(trim(sent_status)) = 'delivered') AS delivered,
+         count(*) FILTER (WHERE opened = 1) AS opened, count(*) FILTER (WHERE clicked = 1) AS clicked
+  FROM email_events GROUP BY 1),
+od AS (
+  SELECT campaign_id, sum(revenue) AS revenue,
+         count(*) FILTER (WHERE lower(trim(order_status)) = 'completed' AND lower(trim(source_channel)) = 'email') AS purchases
+  FROM transactions WHERE campaign_id IS NOT NULL GROUP BY 1)
+SELECT c.campaign_id, c.campaign_name, c.variant, c.send_date, ev.delivered,
+       pct(ev.opened, ev.delivered) AS open_rate, pct(ev.clicked, ev.opened) AS click_rate,
+       od.purchases, od.revenue, per0(od.revenue, ev.delivered) AS revenue_per_email,
+       row_number() OVER (ORDER BY od.revenue DESC NULLS LAST, c.campaign_id) AS rank_by_revenue
+FROM ev JOIN od USING (campaign_id) JOIN email_campaigns c USING (campaign_id)
+"""
+
+CUSTOMER_SEGMENTS_SQL = """
+SELECT upper(substr(lower(trim(c.customer_segment)), 1, 1)) || substr(lower(trim(c.customer_segment)), 2) AS customer_segment,
+       count(DISTINCT c.customer_id) AS customers, count(DISTINCT t.transaction_id) AS transactions,
+       sum(t.revenue) AS total_revenue,
+       per(sum(t.revenue), count(DISTINCT c.customer_id)) AS ltv,
+       per(sum(t.revenue), count(DISTINCT t.transaction_id)) AS aov,
+       per(count(DISTINCT t.transaction_id), count(DISTINCT c.customer_id)) AS purchase_frequency
+FROM customers c JOIN transactions t USING (customer_id)
+GROUP BY lower(trim(c.customer_segment))
+"""
+
+REFERENCE_SQL = {
+    "seg_campaign_ranking": CAMPAIGN_RANKING_SQL,
+    "seg_customer_segments": CUSTOMER_SEGMENTS_SQL,
+}

@@ -120,3 +120,17 @@ def ts_yearly_roas(w: Warehouse, window: ReportWindow = DEFAULT_WINDOW) -> DataF
         _pct_change(c("total_spend"), c("_p_spend")).alias("spend_growth_pct"),
         _pct_change(c("total_revenue"), c("_p_revenue")).alias("revenue_growth_pct"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the loaded tables for the default window; tests compare with it.
+
+MONTHLY_SQL = """
+WITH s AS (SELECT strftime(spend_date, '%Y-%m') AS year_month, sum(spend_amount) AS total_spend FROM marketing_spend
+           WHERE spend_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-30' GROUP BY 1),
+r AS (SELECT strftime(transaction_date, '%Y-%m') AS year_month, sum(revenue) AS total_revenue FROM transactions
+      WHERE transaction_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-30' GROUP BY 1)
+SELECT year_month, total_spend, total_revenue FROM s LEFT JOIN r USING (year_month)
+"""
+
+REFERENCE_SQL = {"ts_monthly": MONTHLY_SQL}
