@@ -103,3 +103,12 @@ def commit_state(spark: SparkSession, df: DataFrame, table_dir: str, tag: str) -
     name = f"{seq:010d}.{tag}"
     write_version(df, table_dir, name)
     return read_table(spark, table_dir, name)
+
+
+def state_before(spark: SparkSession, table_dir: str, tag_limit: int) -> DataFrame | None:
+    """The newest committed state version whose numeric tag is below ``tag_limit``."""
+    earlier = [(seq, tag) for seq, tag in state_versions(spark, table_dir) if int(tag) < tag_limit]
+    if not earlier:
+        return None
+    seq, tag = earlier[-1]
+    return read_table(spark, table_dir, f"{seq:010d}.{tag}")

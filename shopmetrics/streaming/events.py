@@ -19,7 +19,7 @@ from shopmetrics.operators.clean import EVENT_COLUMNS
 from shopmetrics.operators.parents import with_parent_flag
 from shopmetrics.plans import loads
 from shopmetrics.plans.campaign_stats import campaign_event_stats
-from shopmetrics.sources.tables import commit_state, latest_state, list_versions, write_version
+from shopmetrics.sources.tables import commit_state, latest_state, list_versions, state_before, write_version
 from shopmetrics.streaming.source import raw_stream
 
 ENGAGEMENT_COLUMNS = ["campaign_id", "total_sent", "delivered", "opened", "clicked", "unsubscribed"]
@@ -80,8 +80,15 @@ class EventBatchLoader:
         current, tag = latest_state(spark, self.engagement_dir)
         if _applied(tag, batch_id):
             return
-        # Only campaigns this batch touched are recounted, from the merged events.
-        touched = good.select("campaign_id").distinct()
+        # Only campaigns this batch touched are recounted, from the merged
+        # events: the campaigns of its rows, and the campaigns its rows took
+        # event_ids away from (a later row for an event may name another campaign).
+        touched = good.select("campaign_id")
+        before = state_before(spark, self.events_dir, batch_id)
+        if before is not None:
+            replaced = before.join(good.select("event_id"), "event_id", "left_semi").select("campaign_id")
+            touched = touched.unionByName(replaced)
+        touched = touched.distinct()
         recounted = campaign_event_stats(events.join(touched, "campaign_id", "left_semi")).select(ENGAGEMENT_COLUMNS)
         kept = None if current is None else current.join(touched, "campaign_id", "left_anti")
         commit_state(spark, recounted if kept is None else kept.unionByName(recounted), self.engagement_dir, str(batch_id))
