@@ -53,22 +53,35 @@ class SchemaMismatch(ValueError):
     """A raw export does not carry its declared columns."""
 
 
-def raw_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+def raw_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw export as declared: every business column as text.
 
-    The file's own column list is checked first and a missing declared column
-    fails the read instead of silently becoming NULL. Values are not trimmed
-    or dropped; columns are only cast to their declared types.
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``,
+    comma-separated with a header line). The export's own column list is
+    checked first and a missing declared column fails the read instead of
+    silently becoming NULL. Values are not trimmed or dropped; Parquet columns
+    are only cast to their declared types, CSV fields are read as text.
     """
     schema = RAW_SCHEMAS[name]
-    df = spark.read.parquet(raw_path(base_dir, name))
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if fmt == "csv":
+        reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        header = reader.option("inferSchema", False).csv(raw_path(base_dir, name, fmt)).columns
+        df = None
+    else:
+        df = spark.read.parquet(raw_path(base_dir, name, fmt))
+        header = df.columns
+    missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise SchemaMismatch(f"{name} lacks declared columns {missing}")
+    if df is None:
+        text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+        df = reader.schema(text_schema).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(
+            raw_path(base_dir, name, fmt)
+        )
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -96,8 +109,8 @@ class RawExports:
     web_sessions = property(lambda self: self.table("raw_web_sessions"))
 
     @classmethod
-    def read(cls, spark: SparkSession, base_dir: str) -> RawExports:
-        return cls({name: (lambda n=name: read_raw(spark, base_dir, n)) for name in RAW_COLUMNS})
+    def read(cls, spark: SparkSession, base_dir: str, fmt: str = "parquet") -> RawExports:
+        return cls({name: (lambda n=name: read_raw(spark, base_dir, n, fmt)) for name in RAW_COLUMNS})
 
     @classmethod
     def of(cls, frames: dict[str, DataFrame]) -> RawExports:
