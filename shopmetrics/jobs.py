@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.params import DEFAULT_WINDOW
 from shopmetrics import streaming
-from shopmetrics.plans import ab, cleaning, dq, eda, export, finance, incremental, reports, segments, trends
+from shopmetrics.plans import ab, cleaning, dq, eda, export, finance, incremental, reports, segments, sessions, trends
 from shopmetrics.plans.warehouse import Warehouse, build_warehouse
 from shopmetrics.plans.warehouse import refresh_warehouse as _refresh
 from shopmetrics.session import new_run_dir
 from shopmetrics.sources.raw import RawExports
 from shopmetrics.sources.raw import land_raw_exports as _land
+from shopmetrics.sources.tables import new_version_name, read_table, write_version
 
 
 def _raw(spark: SparkSession, raw_dir: str) -> RawExports:
@@ -306,6 +307,10 @@ def seg_customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     return segments.seg_customer_segments(_wh(spark, raw_dir))
 
 
+def session_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sessions.session_conversion(_wh(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- report run and exports
 
 
@@ -328,6 +333,22 @@ def export_clean_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
 INCREMENTAL_RUNS = 4
 
 
+def _written_parents(spark: SparkSession, raw_dir: str, run_dir: str) -> Warehouse:
+    """Load customers and campaigns once and read them back from storage.
+
+    Incremental runs and stream micro-batches then check parents against
+    written files (whose size lets Spark choose broadcast or shuffle joins)
+    instead of recomputing both loads for every run or batch.
+    """
+    w = _wh(spark, raw_dir)
+    tables = {}
+    for name in ("customers", "email_campaigns"):
+        version = new_version_name()
+        write_version(w.table(name), f"{run_dir}/parents/{name}", version)
+        tables[name] = read_table(spark, f"{run_dir}/parents/{name}", version)
+    return Warehouse({name: (lambda df=df: df) for name, df in tables.items()})
+
+
 def _incremental(raw: DataFrame, run_one) -> DataFrame:
     for until in incremental.arrival_cutoffs(raw, INCREMENTAL_RUNS):
         run_one(until)
@@ -337,7 +358,7 @@ def _incremental(raw: DataFrame, run_one) -> DataFrame:
 def incremental_load_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     state = new_run_dir(spark, "incremental-transactions")
     raw = _raw(spark, raw_dir)
-    customers = _wh(spark, raw_dir).customers
+    customers = _written_parents(spark, raw_dir, state).customers
     return _incremental(
         raw.transactions,
         lambda until: incremental.incremental_load_transactions(spark, state, raw.transactions, customers, until),
@@ -347,7 +368,7 @@ def incremental_load_transactions(spark: SparkSession, raw_dir: str) -> DataFram
 def incremental_load_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     state = new_run_dir(spark, "incremental-sessions")
     raw = _raw(spark, raw_dir)
-    customers = _wh(spark, raw_dir).customers
+    customers = _written_parents(spark, raw_dir, state).customers
     return _incremental(
         raw.web_sessions,
         lambda until: incremental.incremental_load_sessions(spark, state, raw.web_sessions, customers, until),
@@ -366,7 +387,7 @@ def incremental_load_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
 def incremental_load_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     state = new_run_dir(spark, "incremental-events")
     raw = _raw(spark, raw_dir)
-    w = _wh(spark, raw_dir)
+    w = _written_parents(spark, raw_dir, state)
     return _incremental(
         raw.email_events,
         lambda until: incremental.incremental_load_events(spark, state, raw.email_events, w.email_campaigns, w.customers, until),
@@ -374,15 +395,15 @@ def incremental_load_events(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stream_load_email_events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
-    return streaming.stream_load_email_events(spark, raw_dir, new_run_dir(spark, "stream-events"), w.email_campaigns, w.customers)
+    run_dir = new_run_dir(spark, "stream-events")
+    w = _written_parents(spark, raw_dir, run_dir)
+    return streaming.stream_load_email_events(spark, raw_dir, run_dir, w.email_campaigns, w.customers)
 
 
 def stream_campaign_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
-    return streaming.stream_campaign_engagement(
-        spark, raw_dir, new_run_dir(spark, "stream-engagement"), w.email_campaigns, w.customers
-    )
+    run_dir = new_run_dir(spark, "stream-engagement")
+    w = _written_parents(spark, raw_dir, run_dir)
+    return streaming.stream_campaign_engagement(spark, raw_dir, run_dir, w.email_campaigns, w.customers)
 
 
 def stream_spend_daily(spark: SparkSession, raw_dir: str) -> DataFrame:

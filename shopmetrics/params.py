@@ -10,9 +10,9 @@ from dataclasses import dataclass
 class ReportWindow:
     """Inclusive date window and the two years compared by the e-mail trend.
 
-    The default window ends on 30 December: the original reports stop one day
-    before the last order day, and the reports keep that convention unless a
-    caller passes another window.
+    The default window ends on 30 December, one day before the last order
+    day: the reports keep that established convention so figures stay
+    comparable with earlier runs, unless a caller passes another window.
     """
 
     start: dt.date = dt.date(2023, 1, 1)

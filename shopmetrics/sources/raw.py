@@ -85,8 +85,9 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet"
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def columns_match(df: DataFrame, name: str) -> bool:
-    return list(df.columns) == [f.name for f in RAW_SCHEMAS[name].fields]
+def columns_match(columns: list[str], name: str) -> bool:
+    """True when ``columns`` are exactly the declared columns of export ``name``."""
+    return set(columns) == {f.name for f in RAW_SCHEMAS[name].fields} and len(columns) == len(RAW_SCHEMAS[name].fields)
 
 
 class RawExports:
@@ -130,13 +131,14 @@ def land_raw_exports(spark: SparkSession, base_dir: str, landing_dir: str) -> Da
     """
     rows = []
     for name in RAW_COLUMNS:
+        exact = columns_match(spark.read.parquet(raw_path(base_dir, name)).columns, name)
         df = read_raw(spark, base_dir, name)
         target = f"{landing_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
         landed = spark.read.parquet(target)
         rows.append(
             landed.agg(F.count(F.lit(1)).alias("rows_read")).select(
-                F.lit(name).alias("table_name"), "rows_read", F.lit(columns_match(landed, name)).alias("columns_ok")
+                F.lit(name).alias("table_name"), "rows_read", F.lit(exact).alias("columns_ok")
             )
         )
     out = rows[0]
