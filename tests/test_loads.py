@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmetrics.functions import parse_id
+from shopmetrics.operators import clean as C
 from shopmetrics.plans import dq, loads
 from shopmetrics.plans.warehouse import LOAD_ORDER, Warehouse, refresh_warehouse
 from shopmetrics.session import new_run_dir
@@ -163,3 +164,27 @@ def test_land_raw_exports_and_schema_check(spark, tiny_dir, scratch):
     spark.read.parquet(f"{tiny_dir}/raw_customers.parquet").drop("email").write.parquet(f"{broken}/raw_customers.parquet")
     with pytest.raises(SchemaMismatch):
         read_raw(spark, broken, "raw_customers")
+
+
+def test_customer_conflict_rule_against_brute_force(odd):
+    raw, w = odd
+    kept = loads.cleaned_customers(raw.customers).filter(F.col("reject_reason").isNull()).select(*C.CUSTOMER_COLUMNS).toPandas()
+    best = kept.sort_values(["customer_id", "email", "first_name", "last_name"]).drop_duplicates("customer_id")
+    want = {(int(r.customer_id), r.email, r.first_name, r.last_name) for r in best.itertuples()}
+    got = {(r.customer_id, r.email, r.first_name, r.last_name) for r in w.customers.collect()}
+    assert got == want
+
+
+def test_session_rules_against_brute_force(odd):
+    raw, w = odd
+    known = {r.customer_id for r in w.customers.select("customer_id").collect()}
+    kept = loads.cleaned_sessions(raw.web_sessions).filter(F.col("reject_reason").isNull()).toPandas()
+    assert kept["is_bot"].isna().any() and (kept["is_bot"].fillna(0) == 0).all()
+    kept["pages"] = kept["pages_viewed"].fillna(-1)
+    best = kept.sort_values(["ingested_at", "pages"], ascending=False).drop_duplicates("session_id")
+    want = {}
+    for r in best.itertuples():
+        cid = None if r.customer_id != r.customer_id or r.customer_id is None else int(r.customer_id)
+        want[int(r.session_id)] = cid if cid in known else None
+    got = {r.session_id: r.customer_id for r in w.website_sessions.collect()}
+    assert got == want
