@@ -31,6 +31,18 @@ def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return build_warehouse(spark, raw_dir)
 
 
+def _written_warehouse(spark: SparkSession, raw_dir: str, label: str = "warehouse", run_dir: str | None = None) -> Warehouse:
+    """Load every table once into a fresh run folder and read the tables back.
+
+    Jobs that consult several loaded tables many times (constraint checks,
+    reconciliation, exports) then scan written files instead of recomputing
+    each load, and its raw export, once per use.
+    """
+    run_dir = run_dir or new_run_dir(spark, label)
+    _refresh(spark, raw_dir, f"{run_dir}/warehouse")
+    return Warehouse.read(spark, f"{run_dir}/warehouse")
+
+
 # ---------------------------------------------------------------- cleaning rules
 
 
@@ -129,8 +141,7 @@ def dq_duplicate_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dq_orphan_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    return dq.dq_orphan_keys(raw, Warehouse.from_raw(spark, raw))
+    return dq.dq_orphan_keys(_raw(spark, raw_dir), _written_parents(spark, raw_dir, new_run_dir(spark, "orphans")))
 
 
 def dq_unparsed_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -146,12 +157,11 @@ def dq_campaign_split(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dq_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return dq.dq_constraints(_wh(spark, raw_dir))
+    return dq.dq_constraints(_written_warehouse(spark, raw_dir, "constraints"))
 
 
 def dq_load_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    return dq.dq_load_reconciliation(raw, Warehouse.from_raw(spark, raw))
+    return dq.dq_load_reconciliation(_raw(spark, raw_dir), _written_warehouse(spark, raw_dir, "reconciliation"))
 
 
 def dq_distinct_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -159,8 +169,9 @@ def dq_distinct_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    return dq.quarantine_rejected_rows(raw, Warehouse.from_raw(spark, raw), new_run_dir(spark, "quarantine"))
+    run_dir = new_run_dir(spark, "quarantine")
+    parents = _written_parents(spark, raw_dir, run_dir)
+    return dq.quarantine_rejected_rows(_raw(spark, raw_dir), parents, f"{run_dir}/rejected")
 
 
 # ---------------------------------------------------------------- exploration
@@ -320,8 +331,7 @@ def run_analysis_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def export_clean_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "export")
-    _refresh(spark, raw_dir, f"{run_dir}/warehouse")
-    return export.export_clean_csv(Warehouse.read(spark, f"{run_dir}/warehouse"), f"{run_dir}/csv")
+    return export.export_clean_csv(_written_warehouse(spark, raw_dir, run_dir=run_dir), f"{run_dir}/csv")
 
 
 # ---------------------------------------------------------------- incremental and streaming loads
@@ -336,9 +346,10 @@ INCREMENTAL_RUNS = 4
 def _written_parents(spark: SparkSession, raw_dir: str, run_dir: str) -> Warehouse:
     """Load customers and campaigns once and read them back from storage.
 
-    Incremental runs and stream micro-batches then check parents against
-    written files (whose size lets Spark choose broadcast or shuffle joins)
-    instead of recomputing both loads for every run or batch.
+    Parent checks (orphan counts, the quarantine, incremental runs and stream
+    micro-batches) then read written files, whose size lets Spark choose
+    broadcast or shuffle joins, instead of recomputing both loads for every
+    check, run or batch.
     """
     w = _wh(spark, raw_dir)
     tables = {}

@@ -1,9 +1,14 @@
 """Checks of child rows against parent keys.
 
-Rows whose key is NULL never take part in the join: they are split off first
-and added back, so the many anonymous rows of a fact (sessions without a
-customer, orders without a campaign) never pile up in the one shuffle
-partition that NULL keys hash to.
+Each check is one left join over all rows, so the child is read once. Rows
+whose key is NULL can never have a parent; joined on the bare key they would
+all hash to one shuffle partition (the many anonymous sessions, orders
+without a campaign). The join key is therefore the key itself, or for a NULL
+key a hash of the row and its input partition: NULL-key rows spread over all
+partitions, and exact copies among them gather at most one input
+partition's worth in one place. Their flag is NULL whatever the join finds,
+and parent keys are unique, so a hash that happens to equal a real key
+changes nothing and never repeats a row.
 """
 
 from __future__ import annotations
@@ -13,14 +18,19 @@ from pyspark.sql import functions as F
 
 
 def with_parent_flag(df: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the non-NULL ``key`` exists in ``parent_keys``; NULL key gives NULL."""
-    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias(f"_{flag}_key"), F.lit(True).alias(f"_{flag}_hit"))
-    has_key = df.filter(F.col(key).isNotNull())
-    joined = has_key.join(parents, has_key[key] == parents[f"_{flag}_key"], "left").select(
-        *[has_key[c] for c in df.columns], F.coalesce(F.col(f"_{flag}_hit"), F.lit(False)).alias(flag)
-    )
-    no_key = df.filter(F.col(key).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
-    return joined.unionByName(no_key)
+    """Add boolean ``flag``: the non-NULL ``key`` exists in ``parent_keys``; NULL key gives NULL.
+
+    ``parent_keys`` holds one column of parent keys, each at most once (a
+    loaded table's key), so the join never repeats a child row.
+    """
+    join_key, parent_key, hit = f"_{flag}_join", f"_{flag}_key", f"_{flag}_hit"
+    key_type = df.schema[key].dataType
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns]).cast(key_type)
+    child = df.withColumn(join_key, F.coalesce(F.col(key), row_hash))
+    parents = parent_keys.select(F.col(parent_keys.columns[0]).cast(key_type).alias(parent_key), F.lit(True).alias(hit))
+    joined = child.join(parents, child[join_key] == parents[parent_key], "left")
+    found = F.when(child[key].isNotNull(), F.coalesce(F.col(hit), F.lit(False)))
+    return joined.select(*[child[c] for c in df.columns], found.alias(flag))
 
 
 def null_unknown_parent(df: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:

@@ -38,15 +38,13 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this setting names storage every executor can reach. Only when
     it is unset (a local session) a fresh local folder is created and set.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="shopmetrics-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    # ``spark.checkpoint.dir`` is fixed once the session starts, so only the
+    # context's checkpoint folder can be set here; later calls read it back.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopmetrics-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

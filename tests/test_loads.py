@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopmetrics.functions import parse_id
 from shopmetrics.operators import clean as C
 from shopmetrics.plans import dq, loads
-from shopmetrics.plans.warehouse import LOAD_ORDER, Warehouse, refresh_warehouse
+from shopmetrics.plans.warehouse import LOAD_ORDER, RAW_OF_TABLE, Warehouse, refresh_warehouse
 from shopmetrics.session import new_run_dir
 from shopmetrics.sources.raw import RawExports, SchemaMismatch, land_raw_exports, read_raw
 from shopmetrics.sources.tables import list_versions
@@ -43,9 +43,11 @@ def test_reconciliation_and_quarantine_agree(odd):
     raw, w = odd
     rec = {r.table_name: r for r in dq.dq_load_reconciliation(raw, w).collect()}
     assert set(rec) == set(KEYS)
-    for r in rec.values():
+    for table, r in rec.items():
         assert r.matches
         assert r.staged_rows == r.excluded_rows + r.kept_rows
+        assert r.staged_rows == raw.table(RAW_OF_TABLE[table]).count()
+        assert r.loaded_rows == r.expected_rows == w.table(table).count()
     quarantined = {
         r.table_name: r.n
         for r in dq.quarantine_rejected_rows(raw, w).groupBy("table_name").agg(F.sum("row_count").alias("n")).collect()
