@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.params import DEFAULT_WINDOW
 from shopmetrics import streaming
-from shopmetrics.plans import ab, cleaning, dq, eda, export, finance, incremental, reports, segments, sessions, trends
+from shopmetrics.plans import ab, attribution, cleaning, dq, eda, export, finance, incremental, reports, segments, sessions, trends
 from shopmetrics.plans.warehouse import Warehouse, build_warehouse
 from shopmetrics.plans.warehouse import refresh_warehouse as _refresh
 from shopmetrics.session import new_run_dir
@@ -322,6 +322,10 @@ def session_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
     return sessions.session_conversion(_wh(spark, raw_dir))
 
 
+def campaign_attribution_window(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return attribution.campaign_attribution_window(_wh(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- report run and exports
 
 
