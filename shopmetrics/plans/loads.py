@@ -234,3 +234,22 @@ def load_web_sessions(raw_sessions: DataFrame, customers: DataFrame) -> DataFram
     kept = cleaned_sessions(raw_sessions).filter(F.col("reject_reason").isNull())
     resolved = null_unknown_parent(kept.select(*SESSION_COLUMNS, "ingested_at"), "customer_id", customers.select("customer_id"))
     return keep_latest_session(resolved).select(SESSION_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw exports (views named after them); tests compare the
+# load with it. The cleaned spend lines come from the data-quality module.
+
+
+def marketing_spend_sql(spend_lines_sql: str) -> str:
+    """One row per (spend_date, channel) of the cleaned lines in ``spend_lines_sql``, every line summed."""
+    return f"""
+SELECT md5(strftime(spend_date, '%Y-%m-%d') || '|' || channel) AS spend_id, spend_date, channel,
+       CAST(sum(spend_amount) AS DECIMAL(20,2)) AS spend_amount,
+       CAST(round(sum(impressions), 0) AS BIGINT) AS impressions,
+       CAST(round(sum(clicks), 0) AS BIGINT) AS clicks,
+       CAST(round(sum(conversions), 0) AS BIGINT) AS conversions
+FROM ({spend_lines_sql})
+WHERE spend_date IS NOT NULL AND channel IS NOT NULL
+GROUP BY spend_date, channel
+"""
