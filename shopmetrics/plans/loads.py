@@ -253,3 +253,22 @@ FROM ({spend_lines_sql})
 WHERE spend_date IS NOT NULL AND channel IS NOT NULL
 GROUP BY spend_date, channel
 """
+
+
+def email_campaigns_sql(cleaned_sql: str) -> str:
+    """One row per campaign id of the cleaned rows in ``cleaned_sql``: smallest name, then subject line.
+
+    The other columns break remaining ties with NULL first, as ``keep_one_per_key`` orders them.
+    """
+    rest = ["variant", "send_date", "send_time", "campaign_type", "discount_percent", "total_sent", "marketing_cost"]
+    order = ", ".join(
+        ["campaign_name IS NULL", "campaign_name", "subject_line IS NULL", "subject_line"] + [f"{c} NULLS FIRST" for c in rest]
+    )
+    return f"""
+SELECT campaign_id, campaign_name, variant, subject_line, send_date, send_time, campaign_type, discount_percent,
+       total_sent, marketing_cost
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY campaign_id ORDER BY {order}) AS pick
+  FROM ({cleaned_sql}) WHERE campaign_id IS NOT NULL
+) WHERE pick = 1
+"""
