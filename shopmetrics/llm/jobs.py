@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopmetrics.llm import mixing, near_dedup, packing, quality, substring_dedup, token_files
+from shopmetrics.llm import mixing, near_dedup, neighbours, packing, quality, substring_dedup, token_files
 from shopmetrics.session import new_run_dir
 
 
@@ -61,3 +61,9 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in windows of 13 that an earlier document has too, and a digest of the rest."""
     cleaned = substring_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=13)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept"), 256).alias("kept_sha256"))
+
+
+def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by cosine."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
