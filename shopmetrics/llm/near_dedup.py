@@ -162,16 +162,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = keep(same.where("a > b").union(_confirmed(keep(likely(starred), "pairs"), docs, percent)), "links")
     found = keep(components(links), "components")
 
-    # What the pivots left: bucket members outside their pivot's component, against all others there.
+    # What the pivots left: bucket members outside their pivot's component, against all others there. The
+    # estimate is part of the join, so pairs that are clearly unlike never leave it.
     label = found.select(F.col("node").alias("doc_id"), "component")
     placed = (members.join(pivots, "band").join(label, "doc_id", "left")
               .select("band", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component")))
     whose = found.select(F.col("node").alias("pivot"), F.col("component").alias("main"))
-    placed = keep(placed.join(whose, "pivot", "left").withColumn("main", F.coalesce("main", "pivot")), "placed")
-    outside = placed.where("component != main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("ca"))
-    others = placed.where("doc_id != pivot").select("band", F.col("doc_id").alias("b"), F.col("component").alias("cb"))
-    left = outside.join(others, "band").where("ca != cb").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    rest = keep(_confirmed(keep(likely(left), "pairs"), docs, percent), "links")
+    placed = placed.join(whose, "pivot", "left").withColumn("main", F.coalesce("main", "pivot")).join(bits, "doc_id")
+    placed = keep(placed, "placed")
+    outside = placed.where("component != main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("bits").alias("x"))
+    others = placed.where("doc_id != pivot").select(F.col("band").alias("other"), F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("bits").alias("y"))
+    alike = estimated_similarity(F.col("x"), F.col("y")) >= least
+    left = outside.join(others, (F.col("band") == F.col("other")) & (F.col("ca") != F.col("cb")) & alike)
+    left = left.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    rest = keep(_confirmed(keep(left, "pairs"), docs, percent), "links")
     if not rest.isEmpty():
         found = keep(components(links.union(rest)), "components")
 
