@@ -35,20 +35,20 @@ def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return hashes[chosen], text[chosen], at[chosen]
 
 
-def _documents_sharing(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _documents_sharing(rows: DataFrame) -> DataFrame:
     """The keys that occur in more than one document, with the smallest document."""
-    both = rows.groupBy(*keys).agg(F.min("low").alias("low"), F.max(F.col("low") + F.col("more")).alias("high"))
-    return both.where("low < high").select(*keys, "low")
+    both = rows.groupBy("key").agg(F.min("low").alias("low"), F.max(F.col("low") + F.col("more")).alias("high"))
+    return both.where("low < high").select("key", "low")
 
 
-def _once_per_batch(keys: list[np.ndarray], doc: np.ndarray) -> list[np.ndarray]:
+def _once_per_batch(keys: np.ndarray, doc: np.ndarray) -> list[np.ndarray]:
     """Each key once with its smallest document and how far the largest is from it, in the order first seen."""
-    _, first, group = np.unique(keys[0], return_index=True, return_inverse=True)
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
     low, high = doc[first].copy(), doc[first].copy()
     np.minimum.at(low, group, doc)
     np.maximum.at(high, group, doc)
     order = np.argsort(first)
-    return [*(k[first][order].view(np.int64) for k in keys), low[order], (high - low)[order]]
+    return [keys[first][order].view(np.int64), low[order], (high - low)[order]]
 
 
 def _batch(columns: list[np.ndarray], names: str) -> pa.RecordBatch:
@@ -80,7 +80,7 @@ def repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
     def anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, most_bytes=8 << 20):
             hashes, text, _ = _anchors(find_words(rows.column("text")), length)
-            yield _batch(_once_per_batch([hashes], rows.column("doc_id").to_numpy()[text]), once)
+            yield _batch(_once_per_batch(hashes, rows.column("doc_id").to_numpy()[text]), once)
 
     def anchor_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
@@ -88,25 +88,31 @@ def repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
             yield _batch([hashes.view(np.int64), rows.column("doc_id").to_numpy()[text], at.astype(np.int32)], each)
 
     # Rows are already combined per batch, so they go straight to their key.
-    shared = keep(_documents_sharing(texts.mapInArrow(anchor_keys, once).repartition("key"), ["key"]), "anchors")
-    places = texts.mapInArrow(anchor_places, each).join(shared.select("key"), "key")
-    flagged = keep(places.groupBy("doc_id").agg(F.collect_list("at").alias("anchors")), "anchors")
-
-    keys, names = ["key", "key2"], "key long, key2 long, "
-    around = texts.join(flagged, "doc_id").select("doc_id", "text", "anchors")
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            words = find_words(rows.column("text"))
-            number, text, at = _candidate_windows(words, rows.column("anchors"), length)
-            hashes = word_hashes(words)
-            found = [runs(hashes, length)[number], runs(hashes, length, seed=_SECOND)[number]]
-            yield _batch([*(h.view(np.int64) for h in found), rows.column("doc_id").to_numpy()[text], at.astype(np.int32)],
-                         names + "doc_id long, at int")
-
-    candidates = keep(around.mapInArrow(windows, names + "doc_id long, at int"), "windows")
-    first = candidates.groupBy(*keys).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select(*keys, "low")
-    repeats = candidates.join(first, keys).where("doc_id > low")
+    shared = keep(_documents_sharing(texts.mapInArrow(anchor_keys, once).repartition("key")), "anchors")
+    places = texts.mapInArrow(anchor_places, each).join(shared, "key")
+    found = F.collect_list(F.struct("at", (F.col("doc_id") > F.col("low")).alias("again")))
+    flagged = keep(places.groupBy("doc_id").agg(found.alias("found")).select(
+        "doc_id", F.col("found.at").alias("anchors"), F.filter("found", lambda x: x["again"])["at"].alias("again")), "anchors")
+
+    # 96 bits name a window; both uses below share one shuffle of the texts.
+    around, names = texts.join(flagged, "doc_id"), "key long, key2 int, doc_id long, at int"
+
+    def windows(column: str) -> DataFrame:
+        """All full windows around the anchors in ``column``."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in slices(batches):
+                words = find_words(rows.column("text"))
+                number, text, at = _candidate_windows(words, rows.column(column), length)
+                hashes = word_hashes(words)
+                key, key2 = runs(hashes, length)[number], runs(hashes, length, seed=_SECOND)[number]
+                yield _batch([key.view(np.int64), key2.astype(np.uint32).view(np.int32), rows.column("doc_id").to_numpy()[text], at.astype(np.int32)], names)
+
+        return around.mapInArrow(run, names)
+
+    first = windows("anchors").groupBy("key", "key2").agg(F.min("doc_id").alias("low"))
+    # Only windows with an anchor that an earlier document has can be repeats.
+    repeats = windows("again").join(first, ["key", "key2"]).where("doc_id > low")
     return repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("windows"))
 
 
