@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z: $ would let a trailing line break through.
 # A plain number: optional minus, digits, optionally a dot and digits.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # An id: digits, optionally written with a trailing '.0' by spreadsheet exports.
-ID_PATTERN = r"^([0-9]+)(\.0)?$"
+ID_PATTERN = r"^([0-9]+)(\.0)?\z"
 
 
 def is_number(c: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.params import DEFAULT_WINDOW
 from shopmetrics import streaming
-from shopmetrics.plans import ab, attribution, cleaning, dq, eda, export, finance, incremental, reports, segments, sessions, trends
+from shopmetrics.plans import ab, attribution, cleaning, dq, eda, export, finance, incremental, reports, segments, sessions, single_load, trends
 from shopmetrics.plans.warehouse import Warehouse, build_warehouse
 from shopmetrics.plans.warehouse import refresh_warehouse as _refresh
 from shopmetrics.session import new_run_dir
@@ -90,27 +90,27 @@ def clean_session_fields(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def load_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).customers
+    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "customers")
 
 
 def load_email_campaigns(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).email_campaigns
+    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "email_campaigns")
 
 
 def load_email_events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).email_events
+    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "email_events")
 
 
 def load_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).transactions
+    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "transactions")
 
 
 def load_marketing_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).marketing_spend
+    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "marketing_spend")
 
 
 def load_web_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).website_sessions
+    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "website_sessions")
 
 
 def land_raw_exports(spark: SparkSession, raw_dir: str) -> DataFrame:

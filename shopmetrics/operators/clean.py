@@ -84,7 +84,7 @@ def clean_name(name: Column, incomplete: Column) -> Column:
 def clean_age(raw: Column) -> Column:
     """'twenty-five' is 25, numbers rounded half away from zero, kept when 1..120."""
     value = F.when(F.lower(raw) == "twenty-five", F.lit(25)).when(
-        is_number(raw), F.round(raw.try_cast("decimal(38,6)"), 0).try_cast("int")
+        is_number(raw), raw.try_cast("decimal(38,0)").try_cast("int")
     )
     return F.when((value > 0) & (value <= 120), value)
 
@@ -176,9 +176,9 @@ CUSTOMER_COLUMNS = [
 FIRE_EMOJI = "\U0001F525"
 FIRE_EMOJI_MISDECODED = "ðŸ”¥"
 
-_HHMM = r"^([01][0-9]|2[0-3]):([0-5][0-9])$"
-_HHMMSS = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
-_AMPM = r"^(0?[1-9]|1[0-2]):([0-5][0-9]) ?([AaPp][Mm])$"
+_HHMM = r"^([01][0-9]|2[0-3]):([0-5][0-9])\z"
+_HHMMSS = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
+_AMPM = r"^(0?[1-9]|1[0-2]):([0-5][0-9]) ([AaPp][Mm])\z"
 # Discounts on offer, in percent; other values load as 0.
 DISCOUNT_LEVELS = [10, 15, 20, 25]
 
@@ -205,7 +205,7 @@ def clean_send_time(raw: Column) -> Column:
 
 def clean_discount(raw: Column) -> Column:
     levels = "|".join(str(d) for d in DISCOUNT_LEVELS)
-    pattern = rf"^({levels})(%| percent)?$"
+    pattern = rf"^({levels})(%| percent)?\z"
     low = F.lower(raw)
     return F.when(low.rlike(pattern), F.regexp_extract(low, pattern, 1).cast("int")).otherwise(F.lit(0))
 
@@ -222,10 +222,10 @@ def clean_campaigns(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
         clean_send_time(F.col("send_time")).alias("send_time"),
         sentence_case(F.col("campaign_type")).alias("campaign_type"),
         clean_discount(F.col("discount_offered")).alias("discount_percent"),
-        F.when(F.col("total_sent").rlike(r"^-?[0-9]+$"), F.col("total_sent").try_cast("int")).alias("total_sent"),
+        F.when(F.col("total_sent").rlike(r"^-?[0-9]+\z"), F.col("total_sent").try_cast("int")).alias("total_sent"),
         F.when(
             is_number(F.col("marketing_cost")),
-            F.round(F.col("marketing_cost").try_cast("decimal(38,6)"), 0).try_cast("decimal(10,2)"),
+            F.col("marketing_cost").try_cast("decimal(38,0)").try_cast("decimal(10,2)"),
         ).alias("marketing_cost"),
     )
 
@@ -237,7 +237,7 @@ CAMPAIGN_COLUMNS = [
 
 # ---------------------------------------------------------------- e-mail events
 
-_CLICK_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_CLICK_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def clean_events(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
@@ -255,7 +255,7 @@ def clean_events(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
         yes_no_flag(F.col("opened")).alias("opened"),
         parse_date_any(F.col("open_timestamp")).cast("timestamp_ntz").alias("open_timestamp"),
         yes_no_flag(F.col("clicked")).alias("clicked"),
-        F.when(click.rlike(_CLICK_TS), F.try_to_timestamp(click, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")).alias(
+        F.when(click.rlike(_CLICK_TS), click.try_cast("timestamp_ntz")).alias(
             "click_timestamp"
         ),
         yes_no_flag(F.col("unsubscribed")).alias("unsubscribed"),
@@ -306,10 +306,11 @@ def clean_transactions(raw: DataFrame, fold_synonyms: bool = True, carry: Sequen
         parse_id(F.col("transaction_id")).alias("transaction_id"),
         parse_id(F.col("customer_id")).alias("customer_id"),
         parse_date_numeric(F.col("transaction_date")).alias("transaction_date"),
-        F.when(revenue >= 0, revenue).alias("revenue"),
+        # The sign counts as written, before rounding to cents.
+        F.when(F.col("revenue").try_cast("double") >= 0, revenue).alias("revenue"),
         clean_quantity(F.col("quantity")).alias("quantity"),
         clean_label(F.col("product_category")).alias("product_category"),
-        F.when(discount > 0, discount).alias("discount_applied"),
+        F.when(F.col("discount_applied").try_cast("double") > 0, discount).alias("discount_applied"),
         clean_label(F.col("payment_method")).alias("payment_method"),
         clean_label(F.col("order_status")).alias("order_status"),
         channel.alias("source_channel"),
@@ -356,12 +357,12 @@ SPEND_LINE_COLUMNS = ["spend_date", "channel", "spend_amount", "impressions", "c
 
 # Known landing paths and the page names they load as; other paths load as NULL.
 LANDING_PAGES = {"/home": "Home", "/products": "Products", "/sale": "Sale", "/category/electronics": "Electronics"}
-_SESSION_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_SESSION_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def clean_sessions(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     traffic = F.col("traffic_source")
-    duration = decimal_or_null(F.col("session_duration_seconds"), 38, 6)
+    duration = F.col("session_duration_seconds")
     bot = F.col("is_bot")
     return raw.select(
         *carry,
@@ -374,8 +375,8 @@ def clean_sessions(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
         F.when(F.col("session_start_time").rlike(_SESSION_TIME), F.col("session_start_time")).alias("session_start_time"),
         F.when(is_blank(traffic), traffic).otherwise(sentence_case(traffic)).alias("traffic_source"),
         _lookup(LANDING_PAGES, F.col("landing_page")).alias("landing_page"),
-        F.round(decimal_or_null(F.col("pages_viewed"), 38, 6), 0).try_cast("int").alias("pages_viewed"),
-        F.when(duration >= 0, F.floor(duration).try_cast("int")).alias("session_duration_seconds"),
+        decimal_or_null(F.col("pages_viewed"), 38, 0).try_cast("int").alias("pages_viewed"),
+        F.when(is_number(duration) & (duration.try_cast("double") >= 0), F.split_part(duration, F.lit("."), F.lit(1)).try_cast("int")).alias("session_duration_seconds"),
         sentence_case(blank_to_null(F.col("device"))).alias("device"),
         sentence_case(blank_to_null(F.col("browser"))).alias("browser"),
         decimal_or_null(F.col("converted"), 38, 6).try_cast("int").alias("converted"),

@@ -21,6 +21,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    # Values keep the spaces at their ends.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -29,8 +32,14 @@ def write_csv(df: DataFrame, target: str) -> None:
 
 
 def read_csv(spark: SparkSession, source: str, like: DataFrame) -> DataFrame:
-    """Read an exported folder back with the table's own schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(like.schema).csv(source)
+    """Read an exported folder back with the table's own schema.
+
+    The writer puts a carriage return before each line feed, also inside
+    values; here it is taken away again.
+    """
+    back = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(like.schema).csv(source)
+    text = [f.name for f in like.schema if f.dataType.simpleString() == "string"]
+    return back.withColumns({c: F.replace(F.col(c), F.lit("\r\n"), F.lit("\n")) for c in text})
 
 
 def export_clean_csv(warehouse: Warehouse, export_dir: str) -> DataFrame:

@@ -66,8 +66,8 @@ def merge_new_rows(
     if until is not None:
         batch = batch.filter(F.col("ingested_at") <= _ntz(until))
     new_mark = batch.agg(F.max("ingested_at")).first()[0]
-    if new_mark is None:
-        return current
+    if new_mark is None:  # nothing has arrived: the table as it is, or an empty one
+        return merge(prepare(batch)) if current is None else current
     rows = prepare(batch)
     merged = merge(rows if current is None else current.unionByName(rows))
     return commit_state(spark, merged, state_dir, _mark_to_text(new_mark))

@@ -11,7 +11,7 @@ from shopmetrics.params import DEFAULT_WINDOW, ReportWindow
 from shopmetrics.plans import ab, eda, finance, segments, trends
 from shopmetrics.plans.dq import union_all
 from shopmetrics.plans.warehouse import Warehouse, refresh_warehouse
-from shopmetrics.sources.tables import list_versions, new_version_name, read_table, write_version
+from shopmetrics.sources.tables import committed_in_run, new_version_name, read_table, write_version
 
 
 def analysis_reports(window: ReportWindow = DEFAULT_WINDOW) -> dict[str, Callable[[Warehouse], DataFrame]]:
@@ -73,8 +73,7 @@ def run_analysis_reports(
     counts = []
     for name, report in analysis_reports(window).items():
         report_dir = f"{out_dir}/reports/{name}"
-        done = [v for v in list_versions(spark, report_dir) if v.startswith(f"{run_id}.")]
-        version = done[-1] if done else None
+        version = committed_in_run(spark, report_dir, run_id)
         if version is None:
             version = new_version_name(run_id)
             write_version(report(warehouse).repartition(1), report_dir, version)

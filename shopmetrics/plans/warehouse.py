@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopmetrics.plans import loads
 from shopmetrics.sources.channels import CHANNEL_SEED, build_channels, build_channels_raw
 from shopmetrics.sources.raw import RawExports
-from shopmetrics.sources.tables import list_versions, new_version_name, read_table, write_version
+from shopmetrics.sources.tables import committed_in_run, new_version_name, read_table, write_version
 
 # Load order: every parent before its children.
 LOAD_ORDER = [
@@ -86,11 +86,6 @@ def build_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     return Warehouse.from_raw(spark, RawExports.read(spark, raw_dir))
 
 
-def _committed_in_run(spark: SparkSession, table_dir: str, run_id: str) -> str | None:
-    done = [v for v in list_versions(spark, table_dir) if v.startswith(f"{run_id}.")]
-    return done[-1] if done else None
-
-
 def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, run_id: str | None = None) -> DataFrame:
     """Load every table in dependency order and report staged and loaded rows.
 
@@ -120,7 +115,7 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, run
     }
     for name in LOAD_ORDER:
         table_dir = f"{warehouse_dir}/{name}"
-        version = _committed_in_run(spark, table_dir, run_id)
+        version = committed_in_run(spark, table_dir, run_id)
         if version is None:
             version = new_version_name(run_id)
             write_version(builders[name](), table_dir, version)
@@ -141,7 +136,7 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, run
     for r in rows[1:]:
         report = report.unionByName(r)
     report_dir = f"{warehouse_dir}/_refresh_report"
-    version = _committed_in_run(spark, report_dir, run_id)
+    version = committed_in_run(spark, report_dir, run_id)
     if version is None:
         version = new_version_name(run_id)
         write_version(report.repartition(1), report_dir, version)

@@ -41,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     # ``spark.checkpoint.dir`` is fixed once the session starts, so only the
     # context's checkpoint folder can be set here; later calls read it back.
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopmetrics-"))

@@ -41,10 +41,16 @@ def list_versions(spark: SparkSession, table_dir: str, committed_only: bool = Tr
     return sorted(names)
 
 
-def new_version_name(prefix: str | None = None) -> str:
-    """A sortable, unique version name (UTC time, then a random suffix)."""
+def new_version_name(run_id: str | None = None) -> str:
+    """A unique version name that sorts by time, whatever the run is called: UTC time, run, random suffix."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{prefix or stamp}.{uuid.uuid4().hex[:8]}"
+    return f"{stamp}.{run_id or stamp}.{uuid.uuid4().hex[:8]}"
+
+
+def committed_in_run(spark: SparkSession, table_dir: str, run_id: str) -> str | None:
+    """The newest committed version that the run ``run_id`` wrote."""
+    done = [v for v in list_versions(spark, table_dir) if v.partition(".")[2].rpartition(".")[0] == run_id]
+    return done[-1] if done else None
 
 
 def write_version(df: DataFrame, table_dir: str, version: str) -> str:
