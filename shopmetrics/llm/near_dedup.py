@@ -8,8 +8,9 @@ confirmed on the full sets.
 Large groups of copies are never expanded into all pairs. Equal sets count as
 one. In each band's bucket every text is compared with one pivot; then, once
 components are known, texts outside the pivot's component are compared with
-all members of the bucket that are still in another component. So every
-candidate pair is either compared or already connected.
+all members of the bucket that are still in another component. These get a
+longer signature first, which leaves few pairs to confirm. So every candidate
+pair is either compared or already connected.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ SHINGLE = 5
 BANDS, ROWS = 32, 4    # a pair at 0.75 shares no band in 5 of a million cases
 BITS = 2               # kept of each minimum
 MINIMA = BANDS * ROWS
+LONG = 2048            # minima of the longer signature, one bit each
 _rng = np.random.default_rng(20)
-_LOW, _HIGH = (_rng.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1) for _ in range(2))
+_LOW, _HIGH = (_rng.integers(0, 1 << 31, LONG, dtype=np.uint32) * np.uint32(2) + np.uint32(1) for _ in range(2))
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -53,15 +55,24 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> tuple[np.ndarray, np.
     return keys[new], np.searchsorted(text[new], np.arange(n + 1))
 
 
-def _signatures(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """MINIMA minima of each non-empty set, one column per hash function."""
+def _signatures(keys: np.ndarray, starts: np.ndarray, minima: int = MINIMA) -> np.ndarray:
+    """The minima of each non-empty set, one row per hash function."""
     low, high = keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((MINIMA, len(at) - 1), np.uint32)
-    for k in range(MINIMA):
-        out[k] = np.minimum.reduceat(low * _LOW[k] + high * _HIGH[k], at[:-1])
+    out = np.empty((minima, len(starts)), np.uint32)
+    for k in range(minima):
+        out[k] = np.minimum.reduceat(low * _LOW[k] + high * _HIGH[k], starts)
     return out
 
 
+def _packed(minima: np.ndarray, bits: int) -> np.ndarray:
+    """A few bits of each minimum, packed into 64-bit words; one row per set.
+
+    Minima are mixed first: their own lowest bits hardly depend on the hash function.
+    """
+    few = ((minima * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)).astype(np.uint64).reshape(-1, 64 // bits, minima.shape[1])
+    return np.bitwise_or.reduce(few << (bits * np.arange(64 // bits, dtype=np.uint64))[None, :, None], axis=1).view(np.int64).T
+
+
 def sketch(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_a and set_b (a 128-bit name of the set), bands, bits (packed low bits) per row of ``docs``."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
@@ -78,14 +89,12 @@ def sketch(docs: DataFrame) -> DataFrame:
                 for k, odd in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)):
                     mixed = (keys ^ (keys >> np.uint64(31))) * np.uint64(odd)
                     names[k, filled] = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), starts).view(np.int64)
-                minima = _signatures(keys, np.append(starts, len(keys)))
+                minima = _signatures(keys, starts)
                 band = np.arange(BANDS, dtype=np.uint64)[:, None] * np.ones(len(filled), np.uint64)
                 for r in range(ROWS):
                     band = (band ^ minima[r::ROWS]) * np.uint64(0x9FB21C651E98DF25)
                     band ^= band >> np.uint64(32)
-                low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(-1, 64 // BITS, len(filled))
-                packed = np.bitwise_or.reduce(low << (BITS * np.arange(64 // BITS, dtype=np.uint64))[None, :, None], axis=1)
-                for i, b, w in zip(filled, band.view(np.int64).T, packed.view(np.int64).T):
+                for i, b, w in zip(filled, band.view(np.int64).T, _packed(minima, BITS)):
                     bands[i], bits[i] = b, w
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n), pa.array(names[0]), pa.array(names[1]),
                                               pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))], schema=schema)
@@ -104,9 +113,15 @@ def estimated_similarity(x: Column, y: Column) -> Column:
     return (1 - unequal / F.lit(float(MINIMA)) - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+def least_estimate(similarity: float, minima: int, bits: int) -> float:
+    """Five standard deviations below ``similarity``: what a pair that similar never gets to."""
+    chance = 2.0 ** -bits
+    agree = similarity + (1 - similarity) * chance
+    return similarity - 5 * (agree * (1 - agree) / minima) ** 0.5 / (1 - chance)
+
+
+def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """id and keys (its sorted shingle hashes) of the documents in ``ids`` (id)."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
@@ -115,9 +130,25 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([raw[8 * i:8 * j] for i, j in zip(at, at[1:])], pa.binary())],
                                              ["id", "keys"])
 
-    texts = docs.select("doc_id", "text").join(ends, F.col("doc_id") == F.col("id")).select("doc_id", "text")
-    # Equal ids with unequal texts: one of them stands for the id.
-    sets = keep(texts.mapInArrow(collect, "id long, keys binary"), "shingles")
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id")).select("doc_id", "text")
+    return keep(texts.mapInArrow(collect, "id long, keys binary"), "shingles")
+
+
+def _long_signatures(sets: DataFrame) -> DataFrame:
+    """doc_id and LONG bits, one per minimum, of each non-empty set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, text="keys", most_bytes=1 << 18):
+            each = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows.column("keys")]
+            starts = np.cumsum([0, *(len(x) for x in each[:-1])])
+            words = _packed(_signatures(np.concatenate(each), starts, LONG), bits=1)
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(list(words), pa.list_(pa.int64()))], ["doc_id", "long"])
+
+    return sets.where("length(keys) > 0").mapInArrow(run, "doc_id long, long array<long>")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -133,6 +164,17 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return full.mapInArrow(compare, "a long, b long")
 
 
+def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
+    """band, doc_id, component and outside (of the pivot's component) in the buckets that pivots did not connect."""
+    pivots = members.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 2").select("band", "pivot")
+    label = found.select(F.col("node").alias("doc_id"), "component")
+    whose = found.select(F.col("node").alias("pivot"), F.col("component").alias("main"))
+    placed = members.join(pivots.join(whose, "pivot", "left"), "band").join(label, "doc_id", "left").where("doc_id != pivot")
+    placed = keep(placed.select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"),
+                                (F.coalesce("component", "doc_id") != F.coalesce("main", "pivot")).alias("outside")), "placed")
+    return placed.join(placed.where("outside").select("band").distinct(), "band", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles, component_id for every row of ``docs`` (doc_id, text).
 
@@ -148,36 +190,34 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = keep(single.select("doc_id", F.explode("bands").alias("band")), "bands")
     pivots = members.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").select("band", "pivot")
     bits = single.select("doc_id", "bits")
-    # Five standard deviations below the threshold: what a similar pair's estimate never gets to.
-    chance, p = 2.0 ** -BITS, percent / 100
-    agree = p + (1 - p) * chance
-    least = p - 5 * (agree * (1 - agree) / MINIMA) ** 0.5 / (1 - chance)
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        with_bits = (pairs.join(bits.select(F.col("doc_id").alias("a"), F.col("bits").alias("x")), "a")
-                     .join(bits.select(F.col("doc_id").alias("b"), F.col("bits").alias("y")), "b"))
-        return with_bits.where(estimated_similarity(F.col("x"), F.col("y")) >= least).select("a", "b")
-
+    likely = least_estimate(percent / 100, MINIMA, BITS)
     starred = members.join(pivots, "band").where("doc_id > pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = keep(same.where("a > b").union(_confirmed(keep(likely(starred), "pairs"), docs, percent)), "links")
+    starred = (starred.join(bits.select(F.col("doc_id").alias("a"), F.col("bits").alias("x")), "a")
+               .join(bits.select(F.col("doc_id").alias("b"), F.col("bits").alias("y")), "b"))
+    starred = keep(starred.where(estimated_similarity(F.col("x"), F.col("y")) >= likely).select("a", "b"), "pairs")
+    ends = starred.select(F.col("a").alias("id")).union(starred.select("b")).distinct()
+    links = keep(same.where("a > b").union(_confirmed(starred, _sets(docs, ends), percent)), "links")
     found = keep(components(links), "components")
 
-    # What the pivots left: bucket members outside their pivot's component, against all others there. The
-    # estimate is part of the join, so pairs that are clearly unlike never leave it.
-    label = found.select(F.col("node").alias("doc_id"), "component")
-    placed = (members.join(pivots, "band").join(label, "doc_id", "left")
-              .select("band", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component")))
-    whose = found.select(F.col("node").alias("pivot"), F.col("component").alias("main"))
-    placed = placed.join(whose, "pivot", "left").withColumn("main", F.coalesce("main", "pivot")).join(bits, "doc_id")
-    placed = keep(placed, "placed")
-    outside = placed.where("component != main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("bits").alias("x"))
-    others = placed.where("doc_id != pivot").select(F.col("band").alias("other"), F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("bits").alias("y"))
-    alike = estimated_similarity(F.col("x"), F.col("y")) >= least
-    left = outside.join(others, (F.col("band") == F.col("other")) & (F.col("ca") != F.col("cb")) & alike)
-    left = left.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    rest = keep(_confirmed(keep(left, "pairs"), docs, percent), "links")
+    # What the pivots left: bucket members outside their pivot's component, against all others there. All
+    # estimates are part of the join, so pairs that are clearly unlike never leave it.
+    placed = keep(_undecided(members, found), "undecided")
+    sets = _sets(docs, placed.select(F.col("doc_id").alias("id")).distinct())
+    about = _long_signatures(sets).join(single.select("doc_id", "n_shingles", "bits", "bands"), "doc_id")
+    placed = keep(placed.join(keep(about, "signatures"), "doc_id"), "placed")
+    x, y = placed.where("outside").alias("x"), placed.alias("y")
+    fits = (F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent)
+    alike = estimated_similarity(F.col("x.bits"), F.col("y.bits")) >= likely
+    unequal = F.aggregate(F.zip_with("x.long", "y.long", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, k: n + k)
+    very_alike = 1 - 2 * unequal / F.lit(float(LONG)) >= least_estimate(percent / 100, LONG, 1)
+    # A pair meets in every band that it shares; the first one counts.
+    here = F.get(F.filter(F.zip_with("x.bands", "y.bands", lambda a, b: F.when(a == b, a)), lambda b: b.isNotNull()), F.lit(0)) == F.col("x.band")
+    once = ~F.col("y.outside") | (F.col("x.doc_id") > F.col("y.doc_id"))
+    left = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & once & fits & alike & very_alike & here)
+    left = keep(left.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "pairs")
+    rest = keep(_confirmed(left, sets, percent), "links")
     if not rest.isEmpty():
-        found = keep(components(links.union(rest)), "components")
+        found = keep(components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest)), "components")
 
     return (sketches.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
