@@ -110,7 +110,9 @@ def repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
 
         return around.mapInArrow(run, names)
 
-    first = windows("anchors").groupBy("key", "key2").agg(F.min("doc_id").alias("low"))
+    # Written before the join, which can then split a passage that very many documents share.
+    shared = windows("anchors").groupBy("key", "key2").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    first = keep(shared.where("low < high").select("key", "key2", "low"), "windows")
     # Only windows with an anchor that an earlier document has can be repeats.
     repeats = windows("again").join(first, ["key", "key2"]).where("doc_id > low")
     return repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("windows"))
