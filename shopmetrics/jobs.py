@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.params import DEFAULT_WINDOW
 from shopmetrics import streaming
-from shopmetrics.plans import ab, attribution, cleaning, dq, eda, export, finance, incremental, reports, segments, sessions, single_load, trends
+from shopmetrics.plans import ab, attribution, cleaning, dq, customers, eda, export, finance, incremental, reports, segments, sessions, significance, single_load, spend_watch, trends, visits
 from shopmetrics.plans.warehouse import Warehouse, build_warehouse
 from shopmetrics.plans.warehouse import refresh_warehouse as _refresh
 from shopmetrics.session import new_run_dir
@@ -326,6 +326,29 @@ def campaign_attribution_window(spark: SparkSession, raw_dir: str) -> DataFrame:
     return attribution.campaign_attribution_window(_wh(spark, raw_dir))
 
 
+# ---------------------------------------------------------------- customers, visits and spend
+
+
+def ab_test_significance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return significance.ab_test_significance(_wh(spark, raw_dir))
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.cohort_retention(_wh(spark, raw_dir))
+
+
+def build_mailing_list(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.build_mailing_list(_wh(spark, raw_dir), new_run_dir(spark, "mailing"))
+
+
+def attribute_revenue_to_visits(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return visits.attribute_revenue_to_visits(_wh(spark, raw_dir))
+
+
+def monitor_ad_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return spend_watch.monitor_ad_spend(_wh(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- report run and exports
 
 

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.numbers import ratio
-from shopmetrics.plans.campaign_stats import by_variant, campaign_event_stats, campaign_order_stats
+from shopmetrics.plans.campaign_stats import by_variant
 from shopmetrics.plans.warehouse import Warehouse
 
 
 def _event_side(w: Warehouse) -> DataFrame:
     return by_variant(
-        campaign_event_stats(w.email_events),
+        w.event_stats,
         w.email_campaigns,
         ["total_sent", "delivered", "opened", "clicked", "delivered_opened", "delivered_clicked"],
     )
 
 
 def _order_side(w: Warehouse) -> DataFrame:
-    return by_variant(campaign_order_stats(w.transactions), w.email_campaigns, ["transactions", "revenue", "purchases"])
+    return by_variant(w.order_stats, w.email_campaigns, ["transactions", "revenue", "purchases"])
 
 
 def ab_engagement(w: Warehouse) -> DataFrame:

@@ -70,6 +70,16 @@ def run_analysis_reports(
     run_id = run_id or new_version_name().split(".")[0]
     refresh_warehouse(spark, raw_dir, f"{out_dir}/warehouse", run_id)
     warehouse = Warehouse.read(spark, f"{out_dir}/warehouse")
+    # Nine reports need the figures per campaign: they are computed once.
+    figures = {}
+    for name in ("event_stats", "order_stats"):
+        figures_dir = f"{out_dir}/campaign_figures/{name}"
+        version = committed_in_run(spark, figures_dir, run_id)
+        if version is None:
+            version = new_version_name(run_id)
+            write_version(warehouse.table(name), figures_dir, version)
+        figures[name] = read_table(spark, figures_dir, version)
+    warehouse = warehouse.replaced(figures)
     counts = []
     for name, report in analysis_reports(window).items():
         report_dir = f"{out_dir}/reports/{name}"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.numbers import ratio
 from shopmetrics.functions.text import canon_key
-from shopmetrics.plans.campaign_stats import campaign_event_stats, campaign_order_stats
 from shopmetrics.plans.dq import union_all
 from shopmetrics.plans.finance import _buyers_per_customer
 from shopmetrics.plans.warehouse import Warehouse
@@ -20,8 +19,8 @@ def seg_campaign_ranking(w: Warehouse) -> DataFrame:
     campaign (a dimension, not a fact), so ordering it in one task is cheap.
     """
     per_campaign = (
-        campaign_event_stats(w.email_events)
-        .join(campaign_order_stats(w.transactions), "campaign_id")
+        w.event_stats
+        .join(w.order_stats, "campaign_id")
         .join(w.email_campaigns.select("campaign_id", "campaign_name", "variant", "send_date"), "campaign_id")
     )
     c = F.col

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics.plans import loads
+from shopmetrics.plans.campaign_stats import campaign_event_stats, campaign_order_stats
 from shopmetrics.sources.channels import CHANNEL_SEED, build_channels, build_channels_raw
 from shopmetrics.sources.raw import RawExports
 from shopmetrics.sources.tables import committed_in_run, new_version_name, read_table, write_version
@@ -38,7 +39,11 @@ class Warehouse:
     """
 
     def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
-        self._builders = builders
+        self._builders = {
+            "event_stats": lambda: campaign_event_stats(self.email_events),
+            "order_stats": lambda: campaign_order_stats(self.transactions),
+            **builders,
+        }
         self._built: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -53,6 +58,13 @@ class Warehouse:
     transactions = property(lambda self: self.table("transactions"))
     marketing_spend = property(lambda self: self.table("marketing_spend"))
     website_sessions = property(lambda self: self.table("website_sessions"))
+    # Figures per campaign that many reports share.
+    event_stats = property(lambda self: self.table("event_stats"))
+    order_stats = property(lambda self: self.table("order_stats"))
+
+    def replaced(self, tables: dict[str, DataFrame]) -> Warehouse:
+        """The same warehouse, with some tables given."""
+        return Warehouse({**self._builders, **{name: (lambda df=df: df) for name, df in tables.items()}})
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw: RawExports) -> Warehouse:
