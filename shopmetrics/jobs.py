@@ -5,7 +5,8 @@
 the warehouse lazily from the raw exports, so each job is one Spark plan from
 raw files to result. Jobs that write (warehouse refresh, report run, exports,
 quarantine, incremental and streaming loads) write under a fresh folder inside
-the session's shared folder (``spark.checkpoint.dir``).
+the session's shared folder (``spark.checkpoint.dir``), or under ``target``, where
+a later run goes on.
 """
 
 from __future__ import annotations
@@ -117,8 +118,8 @@ def land_raw_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _land(spark, raw_dir, new_run_dir(spark, "landing"))
 
 
-def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _refresh(spark, raw_dir, new_run_dir(spark, "warehouse"))
+def refresh_warehouse(spark: SparkSession, raw_dir: str, target: str | None = None, run_id: str | None = None) -> DataFrame:
+    return _refresh(spark, raw_dir, target or new_run_dir(spark, "warehouse"), run_id)
 
 
 # ---------------------------------------------------------------- data quality
@@ -137,7 +138,7 @@ def dq_duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dq_duplicate_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return dq.dq_duplicate_rows(_raw(spark, raw_dir))
+    return dq.dq_duplicate_rows(_raw(spark, raw_dir), new_run_dir(spark, "duplicate-rows"))
 
 
 def dq_orphan_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -337,8 +338,8 @@ def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.cohort_retention(_wh(spark, raw_dir))
 
 
-def build_mailing_list(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return customers.build_mailing_list(_wh(spark, raw_dir), new_run_dir(spark, "mailing"))
+def build_mailing_list(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return customers.build_mailing_list(_wh(spark, raw_dir), target or new_run_dir(spark, "mailing"))
 
 
 def attribute_revenue_to_visits(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -352,18 +353,19 @@ def monitor_ad_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- report run and exports
 
 
-def run_analysis_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.run_analysis_reports(spark, raw_dir, new_run_dir(spark, "reports"))
+def run_analysis_reports(spark: SparkSession, raw_dir: str, target: str | None = None, run_id: str | None = None) -> DataFrame:
+    return reports.run_analysis_reports(spark, raw_dir, target or new_run_dir(spark, "reports"), run_id)
 
 
-def export_clean_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run_dir = new_run_dir(spark, "export")
+def export_clean_csv(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    run_dir = target or new_run_dir(spark, "export")
     return export.export_clean_csv(_written_warehouse(spark, raw_dir, run_dir=run_dir), f"{run_dir}/csv")
 
 
 # ---------------------------------------------------------------- incremental and streaming loads
 #
-# The incremental jobs replay the raw export as a series of arrivals: the
+# With a target, an incremental job adds what has arrived since its last run.
+# Without one, it replays the raw export as a series of arrivals: the
 # ingestion span is cut into equal slices, each run merges one slice, and a
 # final run with nothing new shows that a rerun changes nothing.
 
@@ -387,62 +389,67 @@ def _written_parents(spark: SparkSession, raw_dir: str, run_dir: str) -> Warehou
     return Warehouse({name: (lambda df=df: df) for name, df in tables.items()})
 
 
-def _incremental(raw: DataFrame, run_one) -> DataFrame:
-    for until in incremental.arrival_cutoffs(raw, INCREMENTAL_RUNS):
-        run_one(until)
+def _incremental(raw: DataFrame, run_one, target: str | None) -> DataFrame:
+    if not target:
+        for until in incremental.arrival_cutoffs(raw, INCREMENTAL_RUNS):
+            run_one(until)
     return run_one(None)
 
 
-def incremental_load_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "incremental-transactions")
+def incremental_load_transactions(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    state = target or new_run_dir(spark, "incremental-transactions")
     raw = _raw(spark, raw_dir)
     customers = _written_parents(spark, raw_dir, state).customers
     return _incremental(
         raw.transactions,
         lambda until: incremental.incremental_load_transactions(spark, state, raw.transactions, customers, until),
+        target,
     )
 
 
-def incremental_load_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "incremental-sessions")
+def incremental_load_sessions(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    state = target or new_run_dir(spark, "incremental-sessions")
     raw = _raw(spark, raw_dir)
     customers = _written_parents(spark, raw_dir, state).customers
     return _incremental(
         raw.web_sessions,
         lambda until: incremental.incremental_load_sessions(spark, state, raw.web_sessions, customers, until),
+        target,
     )
 
 
-def incremental_load_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "incremental-spend")
+def incremental_load_spend(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    state = target or new_run_dir(spark, "incremental-spend")
     raw = _raw(spark, raw_dir)
     return _incremental(
         raw.marketing_spend,
         lambda until: incremental.incremental_load_spend(spark, state, raw.marketing_spend, until),
+        target,
     )
 
 
-def incremental_load_events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "incremental-events")
+def incremental_load_events(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    state = target or new_run_dir(spark, "incremental-events")
     raw = _raw(spark, raw_dir)
     w = _written_parents(spark, raw_dir, state)
     return _incremental(
         raw.email_events,
         lambda until: incremental.incremental_load_events(spark, state, raw.email_events, w.email_campaigns, w.customers, until),
+        target,
     )
 
 
-def stream_load_email_events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run_dir = new_run_dir(spark, "stream-events")
+def stream_load_email_events(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    run_dir = target or new_run_dir(spark, "stream-events")
     w = _written_parents(spark, raw_dir, run_dir)
     return streaming.stream_load_email_events(spark, raw_dir, run_dir, w.email_campaigns, w.customers)
 
 
-def stream_campaign_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
-    run_dir = new_run_dir(spark, "stream-engagement")
+def stream_campaign_engagement(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    run_dir = target or new_run_dir(spark, "stream-engagement")
     w = _written_parents(spark, raw_dir, run_dir)
     return streaming.stream_campaign_engagement(spark, raw_dir, run_dir, w.email_campaigns, w.customers)
 
 
-def stream_spend_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return streaming.stream_spend_daily(spark, raw_dir, new_run_dir(spark, "stream-spend"))
+def stream_spend_daily(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return streaming.stream_spend_daily(spark, raw_dir, target or new_run_dir(spark, "stream-spend"))

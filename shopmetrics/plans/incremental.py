@@ -1,15 +1,11 @@
-"""Incremental loads: merge newly arrived raw rows into a loaded table.
-
-Each run takes the raw rows whose ``ingested_at`` is after the table's
-high-water mark, applies the same rules as the full load and merges them by
-key with the same conflict rule. Because every conflict rule is a maximum over
-the candidate rows, merging is order-free and idempotent: late rows and rows
-merged twice give the table a full load would give. The merged table and the
-new mark are committed together as one new version.
-
-At very large sizes a table format with MERGE would rewrite only the touched
-files; here the merge is one keyed aggregate over the previous version and the
-batch, which Spark runs as a single shuffle.
+"""Incremental loads: add newly arrived raw rows to a loaded table.
+
+Each run takes the raw rows whose ``ingested_at`` is after the last run's mark,
+applies the keep rule of the full load and appends them to a log, with the new
+mark in the same commit. The table is the merged log. Every conflict rule is a
+maximum over the candidate rows and every total a sum, so the order of arrival
+does not matter. Rows with unknown parents stay in the log: when the parent
+arrives, they appear, as in a full load.
 """
 
 from __future__ import annotations
@@ -23,7 +19,7 @@ from pyspark.sql import functions as F
 from shopmetrics.operators.parents import null_unknown_parent
 from shopmetrics.plans import loads
 from shopmetrics.operators.clean import EVENT_COLUMNS, SESSION_COLUMNS, TRANSACTION_COLUMNS
-from shopmetrics.sources.tables import commit_state, latest_state
+from shopmetrics.sources.tables import append_changes, read_changes
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -43,65 +39,76 @@ def _ntz(t: dt.datetime):
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def merge_new_rows(
+def take_in(
     spark: SparkSession,
-    state_dir: str,
+    log_dir: str,
     raw: DataFrame,
     prepare: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame], DataFrame],
     until: dt.datetime | None = None,
 ) -> DataFrame:
-    """One incremental run; returns the table after it (unchanged when nothing is new).
+    """Add what arrived since the last run to the log and return all its rows, not yet merged.
 
-    ``prepare`` turns raw rows into table rows (cleaning and keep rule);
-    ``merge`` reduces the previous table plus the new rows to one row per key.
-    ``until`` bounds the run's ingestion window (the default takes everything
-    that has arrived).
+    ``prepare`` cleans raw rows and applies the keep rule; ``merge`` reduces
+    them. ``until`` bounds the run's ingestion window (the default takes
+    everything that has arrived).
     """
-    current, tag = latest_state(spark, state_dir)
-    mark = _text_to_mark(tag)
-    batch = raw
+    rows, tag = read_changes(spark, log_dir)
+    batch, mark = raw, _text_to_mark(tag)
     if mark is not None:
         batch = batch.filter(F.col("ingested_at") > _ntz(mark))
     if until is not None:
         batch = batch.filter(F.col("ingested_at") <= _ntz(until))
     new_mark = batch.agg(F.max("ingested_at")).first()[0]
-    if new_mark is None:  # nothing has arrived: the table as it is, or an empty one
-        return merge(prepare(batch)) if current is None else current
-    rows = prepare(batch)
-    merged = merge(rows if current is None else current.unionByName(rows))
-    return commit_state(spark, merged, state_dir, _mark_to_text(new_mark))
+    if new_mark is None:  # nothing has arrived: the rows as they are, or none
+        return merge(prepare(batch)) if rows is None else rows
+    append_changes(prepare(batch), log_dir, _mark_to_text(new_mark), merge)
+    return read_changes(spark, log_dir)[0]
 
 
 # ---------------------------------------------------------------- per table
+#
+# Logs hold one row per key and parents, also where a parent is unknown: it may
+# come later. Parents are checked when the table is read.
 
 
-def prepare_transactions(customers: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    def prepare(raw: DataFrame) -> DataFrame:
-        valid = loads.cleaned_transactions(raw).filter(F.col("reject_reason").isNull())
-        return valid.join(customers.select("customer_id"), "customer_id", "left_semi").select(*TRANSACTION_COLUMNS, "ingested_at")
+def valid_transactions(raw: DataFrame) -> DataFrame:
+    return loads.cleaned_transactions(raw).filter(F.col("reject_reason").isNull())
 
-    return prepare
 
+def merge_transactions(rows: DataFrame) -> DataFrame:
+    return loads.keep_latest_transaction(rows, "customer_id")
 
-def prepare_events(campaigns: DataFrame, customers: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    def prepare(raw: DataFrame) -> DataFrame:
-        valid = loads.cleaned_events(raw).filter(F.col("reject_reason").isNull())
-        return (
-            valid.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
-            .join(customers.select("customer_id"), "customer_id", "left_semi")
-            .select(*EVENT_COLUMNS, "ingested_at")
-        )
 
-    return prepare
+def transactions_from(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    known = rows.join(customers.select("customer_id"), "customer_id", "left_semi")
+    return loads.keep_latest_transaction(known).select(TRANSACTION_COLUMNS)
 
 
-def prepare_sessions(customers: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    def prepare(raw: DataFrame) -> DataFrame:
-        kept = loads.cleaned_sessions(raw).filter(F.col("reject_reason").isNull()).select(*SESSION_COLUMNS, "ingested_at")
-        return null_unknown_parent(kept, "customer_id", customers.select("customer_id"))
+def valid_events(raw: DataFrame) -> DataFrame:
+    return loads.cleaned_events(raw).filter(F.col("reject_reason").isNull())
 
-    return prepare
+
+def merge_events(rows: DataFrame) -> DataFrame:
+    return loads.keep_latest_event(rows, "campaign_id", "customer_id")
+
+
+def events_from(rows: DataFrame, campaigns: DataFrame, customers: DataFrame) -> DataFrame:
+    known = rows.join(campaigns.select("campaign_id"), "campaign_id", "left_semi").join(customers.select("customer_id"), "customer_id", "left_semi")
+    return loads.keep_latest_event(known).select(EVENT_COLUMNS)
+
+
+def valid_sessions(raw: DataFrame) -> DataFrame:
+    return loads.cleaned_sessions(raw).filter(F.col("reject_reason").isNull())
+
+
+def merge_sessions(rows: DataFrame) -> DataFrame:
+    return loads.keep_latest_session(rows, "customer_id")
+
+
+def sessions_from(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    resolved = null_unknown_parent(rows, "customer_id", customers.select("customer_id"))
+    return loads.keep_latest_session(resolved).select(SESSION_COLUMNS)
 
 
 def prepare_spend(raw: DataFrame) -> DataFrame:
@@ -119,34 +126,30 @@ def merge_spend(sums: DataFrame) -> DataFrame:
 
 
 def incremental_load_transactions(
-    spark: SparkSession, state_dir: str, raw: DataFrame, customers: DataFrame, until: dt.datetime | None = None
+    spark: SparkSession, log_dir: str, raw: DataFrame, customers: DataFrame, until: dt.datetime | None = None
 ) -> DataFrame:
-    table = merge_new_rows(spark, state_dir, raw, prepare_transactions(customers), loads.keep_latest_transaction, until)
-    return table.select(TRANSACTION_COLUMNS)
+    return transactions_from(take_in(spark, log_dir, raw, valid_transactions, merge_transactions, until), customers)
 
 
 def incremental_load_events(
     spark: SparkSession,
-    state_dir: str,
+    log_dir: str,
     raw: DataFrame,
     campaigns: DataFrame,
     customers: DataFrame,
     until: dt.datetime | None = None,
 ) -> DataFrame:
-    table = merge_new_rows(spark, state_dir, raw, prepare_events(campaigns, customers), loads.keep_latest_event, until)
-    return table.select(EVENT_COLUMNS)
+    return events_from(take_in(spark, log_dir, raw, valid_events, merge_events, until), campaigns, customers)
 
 
 def incremental_load_sessions(
-    spark: SparkSession, state_dir: str, raw: DataFrame, customers: DataFrame, until: dt.datetime | None = None
+    spark: SparkSession, log_dir: str, raw: DataFrame, customers: DataFrame, until: dt.datetime | None = None
 ) -> DataFrame:
-    table = merge_new_rows(spark, state_dir, raw, prepare_sessions(customers), loads.keep_latest_session, until)
-    return table.select(SESSION_COLUMNS)
+    return sessions_from(take_in(spark, log_dir, raw, valid_sessions, merge_sessions, until), customers)
 
 
-def incremental_load_spend(spark: SparkSession, state_dir: str, raw: DataFrame, until: dt.datetime | None = None) -> DataFrame:
-    table = merge_new_rows(spark, state_dir, raw, prepare_spend, merge_spend, until)
-    return loads.spend_from_partial_sums(table)
+def incremental_load_spend(spark: SparkSession, log_dir: str, raw: DataFrame, until: dt.datetime | None = None) -> DataFrame:
+    return loads.spend_from_partial_sums(merge_spend(take_in(spark, log_dir, raw, prepare_spend, merge_spend, until)))
 
 
 def arrival_cutoffs(raw: DataFrame, batches: int) -> list[dt.datetime]:

@@ -105,11 +105,11 @@ def cleaned_events(raw_events: DataFrame, carry: Sequence[Column] = ()) -> DataF
     return clean_events(raw_events, carry).withColumn("reject_reason", _id_reason(EVENT_ID_PAIRS))
 
 
-def keep_latest_event(events: DataFrame) -> DataFrame:
-    """One row per event_id: latest ingested_at, then smallest open_timestamp."""
+def keep_latest_event(events: DataFrame, *parents: str) -> DataFrame:
+    """One row per event_id (and ``parents``): latest ingested_at, then smallest open_timestamp."""
     return keep_one_per_key(
         events.select(*EVENT_COLUMNS, "ingested_at"),
-        ["event_id"],
+        ["event_id", *parents],
         [desc(F.col("ingested_at")), asc(F.col("open_timestamp"), "timestamp")],
     )
 
@@ -136,11 +136,11 @@ def cleaned_transactions(raw_transactions: DataFrame, carry: Sequence[Column] =
     return clean_transactions(raw_transactions, carry=carry).withColumn("reject_reason", _id_reason(TRANSACTION_ID_PAIRS))
 
 
-def keep_latest_transaction(transactions: DataFrame) -> DataFrame:
-    """One row per transaction_id: latest ingested_at, then largest revenue."""
+def keep_latest_transaction(transactions: DataFrame, *parents: str) -> DataFrame:
+    """One row per transaction_id (and ``parents``): latest ingested_at, then largest revenue."""
     return keep_one_per_key(
         transactions.select(*TRANSACTION_COLUMNS, "ingested_at"),
-        ["transaction_id"],
+        ["transaction_id", *parents],
         [desc(F.col("ingested_at")), desc(F.col("revenue"))],
     )
 
@@ -220,11 +220,11 @@ def cleaned_sessions(raw_sessions: DataFrame, carry: Sequence[Column] = ()) -> D
     return clean_sessions(raw_sessions, carry).withColumn("reject_reason", session_reject_reason())
 
 
-def keep_latest_session(sessions: DataFrame) -> DataFrame:
-    """One row per session_id: latest ingested_at, then most pages viewed."""
+def keep_latest_session(sessions: DataFrame, *parents: str) -> DataFrame:
+    """One row per session_id (and ``parents``): latest ingested_at, then most pages viewed."""
     return keep_one_per_key(
         sessions.select(*SESSION_COLUMNS, "ingested_at"),
-        ["session_id"],
+        ["session_id", *parents],
         [desc(F.col("ingested_at")), desc(F.col("pages_viewed"))],
     )
 

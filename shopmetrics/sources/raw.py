@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopmetrics.sources.tables import path_exists
+
 # Declared business columns of each raw export (all text) in export order.
 RAW_COLUMNS = {
     "raw_customers": [
@@ -57,16 +59,19 @@ def raw_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read one raw export as declared: every business column as text.
 
     ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``,
-    comma-separated with a header line). The export's own column list is
+    comma-separated with a header line); by default CSV where only that is there. The export's own column list is
     checked first and a missing declared column fails the read instead of
     silently becoming NULL. Values are not trimmed or dropped; Parquet columns
     are only cast to their declared types, CSV fields are read as text.
     """
     schema = RAW_SCHEMAS[name]
+    if fmt is None:
+        only_csv = not path_exists(spark, raw_path(base_dir, name)) and path_exists(spark, raw_path(base_dir, name, "csv"))
+        fmt = "csv" if only_csv else "parquet"
     if fmt == "csv":
         reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
         header = reader.option("inferSchema", False).csv(raw_path(base_dir, name, fmt)).columns
@@ -110,7 +115,7 @@ class RawExports:
     web_sessions = property(lambda self: self.table("raw_web_sessions"))
 
     @classmethod
-    def read(cls, spark: SparkSession, base_dir: str, fmt: str = "parquet") -> RawExports:
+    def read(cls, spark: SparkSession, base_dir: str, fmt: str | None = None) -> RawExports:
         return cls({name: (lambda n=name: read_raw(spark, base_dir, n, fmt)) for name in RAW_COLUMNS})
 
     @classmethod

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,10 +112,37 @@ def commit_state(spark: SparkSession, df: DataFrame, table_dir: str, tag: str) -
     return read_table(spark, table_dir, name)
 
 
-def state_before(spark: SparkSession, table_dir: str, tag_limit: int) -> DataFrame | None:
-    """The newest committed state version whose numeric tag is below ``tag_limit``."""
-    earlier = [(seq, tag) for seq, tag in state_versions(spark, table_dir) if int(tag) < tag_limit]
-    if not earlier:
-        return None
-    seq, tag = earlier[-1]
-    return read_table(spark, table_dir, f"{seq:010d}.{tag}")
+# ---------------------------------------------------------------- change logs
+#
+# A large table that grows by batches is kept as the batches themselves and
+# merged when it is read, so a run writes as much as its batch holds. Every so
+# many batches the merged rows are written as one version that stands for all
+# before it.
+
+COMPACT_AFTER = 20
+_MERGED = ".merged"
+
+
+def read_changes(spark: SparkSession, log_dir: str) -> tuple[DataFrame | None, str | None]:
+    """The rows of all batches, not yet merged, and the newest batch's tag, or (None, None)."""
+    versions = state_versions(spark, log_dir)
+    if not versions:
+        return None, None
+    start = max((i for i, (_, tag) in enumerate(versions) if tag.endswith(_MERGED)), default=0)
+    paths = [f"{log_dir}/v={seq:010d}.{tag}" for seq, tag in versions[start:]]
+    return spark.read.parquet(*paths), versions[-1][1].removesuffix(_MERGED)
+
+
+def append_changes(df: DataFrame, log_dir: str, tag: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the batch ``df`` under ``tag`` and return it read back.
+
+    ``merge`` reduces rows of several batches; merging merged rows again must
+    change nothing. A run stopped before the end leaves no trace of its batch.
+    """
+    spark = df.sparkSession
+    batch = commit_state(spark, merge(df), log_dir, tag)
+    versions = state_versions(spark, log_dir)
+    since = next((i for i, (_, t) in enumerate(reversed(versions)) if t.endswith(_MERGED)), len(versions))
+    if since >= COMPACT_AFTER:
+        commit_state(spark, merge(read_changes(spark, log_dir)[0]), log_dir, tag + _MERGED)
+    return batch

@@ -1,9 +1,9 @@
-"""Continuous load of e-mail events, and running per-campaign counts.
+"""Continuous load of e-mail events, and per-campaign counts.
 
-Each micro-batch is cleaned and checked exactly as the batch load does, then
-upserted by event_id into the events table (latest arrival wins), so the
-result never depends on arrival order and late rows are simply merged.
-Rows whose campaign or customer is unknown are set aside in an orphan folder.
+Each micro-batch is cleaned as the batch load does and appended to a log, of
+which the events table is the merged view; so the result never depends on
+arrival order, and an event whose campaign or customer comes later appears with
+it. Rows without parents are also set aside in an orphan folder.
 
 Every write is tagged with the micro-batch id and committed as one version;
 when Spark replays a batch after a restart, the steps that already committed
@@ -17,93 +17,47 @@ from pyspark.sql import functions as F
 
 from shopmetrics.operators.clean import EVENT_COLUMNS
 from shopmetrics.operators.parents import with_parent_flag
-from shopmetrics.plans import loads
 from shopmetrics.plans.campaign_stats import campaign_event_stats
-from shopmetrics.sources.tables import commit_state, latest_state, list_versions, state_before, write_version
+from shopmetrics.plans.incremental import events_from, merge_events, valid_events
+from shopmetrics.sources.tables import append_changes, list_versions, new_version_name, read_changes, read_table, write_version
 from shopmetrics.streaming.source import raw_stream
 
 ENGAGEMENT_COLUMNS = ["campaign_id", "total_sent", "delivered", "opened", "clicked", "unsubscribed"]
 
 
-def _applied(tag: str | None, batch_id: int) -> bool:
-    return tag is not None and int(tag) >= batch_id
-
-
 class EventBatchLoader:
-    """``foreachBatch`` handler that upserts one micro-batch of raw events."""
+    """``foreachBatch`` handler that adds one micro-batch of raw events."""
 
-    def __init__(self, out_dir: str, campaigns: DataFrame, customers: DataFrame, engagement: bool = False):
+    def __init__(self, out_dir: str, campaigns: DataFrame, customers: DataFrame):
         self.out_dir = out_dir
         self.campaigns = campaigns.select("campaign_id")
         self.customers = customers.select("customer_id")
-        self.engagement = engagement
-
-    @property
-    def events_dir(self) -> str:
-        return f"{self.out_dir}/email_events"
-
-    @property
-    def engagement_dir(self) -> str:
-        return f"{self.out_dir}/campaign_engagement"
+        self.log_dir = f"{out_dir}/email_event_log"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        try:
-            valid = loads.cleaned_events(batch).filter(F.col("reject_reason").isNull())
-            flagged = with_parent_flag(
-                with_parent_flag(valid, "campaign_id", self.campaigns, "_has_campaign"), "customer_id", self.customers, "_has_customer"
-            )
-            good = flagged.filter(F.col("_has_campaign") & F.col("_has_customer")).select(*EVENT_COLUMNS, "ingested_at")
-            self._set_aside(spark, flagged.filter(~(F.col("_has_campaign") & F.col("_has_customer"))), batch_id)
-            events = self._upsert_events(spark, good, batch_id)
-            if self.engagement:
-                self._refresh_engagement(spark, good, events, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _set_aside(self, spark: SparkSession, orphans: DataFrame, batch_id: int) -> None:
-        orphan_dir = f"{self.out_dir}/orphan_events"
-        name = f"{batch_id:010d}"
+        _, tag = read_changes(spark, self.log_dir)
+        if tag is None or int(tag) < batch_id:
+            append_changes(valid_events(batch), self.log_dir, str(batch_id), merge_events)
+        orphan_dir, name = f"{self.out_dir}/orphan_events", f"{batch_id:010d}"
         if name not in list_versions(spark, orphan_dir):
-            reason = F.when(~F.col("_has_campaign"), F.lit("orphan_campaign")).otherwise(F.lit("orphan_customer"))
-            write_version(orphans.select(*EVENT_COLUMNS, "ingested_at", reason.alias("reason")), orphan_dir, name)
-
-    def _upsert_events(self, spark: SparkSession, good: DataFrame, batch_id: int) -> DataFrame:
-        current, tag = latest_state(spark, self.events_dir)
-        if _applied(tag, batch_id):
-            return current
-        merged = loads.keep_latest_event(good if current is None else current.unionByName(good))
-        return commit_state(spark, merged, self.events_dir, str(batch_id))
-
-    def _refresh_engagement(self, spark: SparkSession, good: DataFrame, events: DataFrame, batch_id: int) -> None:
-        current, tag = latest_state(spark, self.engagement_dir)
-        if _applied(tag, batch_id):
-            return
-        # Only campaigns this batch touched are recounted, from the merged
-        # events: the campaigns of its rows, and the campaigns its rows took
-        # event_ids away from (a later row for an event may name another campaign).
-        touched = good.select("campaign_id")
-        before = state_before(spark, self.events_dir, batch_id)
-        if before is not None:
-            replaced = before.join(good.select("event_id"), "event_id", "left_semi").select("campaign_id")
-            touched = touched.unionByName(replaced)
-        touched = touched.distinct()
-        recounted = campaign_event_stats(events.join(touched, "campaign_id", "left_semi")).select(ENGAGEMENT_COLUMNS)
-        kept = None if current is None else current.join(touched, "campaign_id", "left_anti")
-        commit_state(spark, recounted if kept is None else kept.unionByName(recounted), self.engagement_dir, str(batch_id))
-
-
-def run_event_stream(
-    spark: SparkSession,
-    raw_dir: str,
-    out_dir: str,
-    campaigns: DataFrame,
-    customers: DataFrame,
-    engagement: bool = False,
-) -> EventBatchLoader:
+            added = next(v for v in list_versions(spark, self.log_dir) if v.partition(".")[2] == str(batch_id))
+            write_version(self._orphans(read_table(spark, self.log_dir, added)), orphan_dir, name)
+
+    def _orphans(self, events: DataFrame) -> DataFrame:
+        flagged = with_parent_flag(events, "campaign_id", self.campaigns, "_has_campaign")
+        flagged = with_parent_flag(flagged, "customer_id", self.customers, "_has_customer")
+        reason = F.when(~F.col("_has_campaign"), "orphan_campaign").when(~F.col("_has_customer"), "orphan_customer")
+        return flagged.select(*EVENT_COLUMNS, "ingested_at", reason.alias("reason")).where("reason is not null")
+
+    def events(self, spark: SparkSession) -> DataFrame:
+        """The events table as far as it has streamed."""
+        return events_from(read_changes(spark, self.log_dir)[0], self.campaigns, self.customers)
+
+
+def run_event_stream(spark: SparkSession, raw_dir: str, out_dir: str, campaigns: DataFrame, customers: DataFrame) -> EventBatchLoader:
     """Process every raw event that has arrived, then stop (progress saved under ``out_dir``)."""
-    loader = EventBatchLoader(out_dir, campaigns, customers, engagement)
+    loader = EventBatchLoader(out_dir, campaigns, customers)
     query = (
         raw_stream(spark, raw_dir, "raw_email_events")
         .writeStream.foreachBatch(loader)
@@ -119,15 +73,19 @@ def stream_load_email_events(
     spark: SparkSession, raw_dir: str, out_dir: str, campaigns: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """The events table after the stream has taken in every arrived row."""
-    loader = run_event_stream(spark, raw_dir, out_dir, campaigns, customers)
-    table, _ = latest_state(spark, loader.events_dir)
-    return table.select(EVENT_COLUMNS)
+    return run_event_stream(spark, raw_dir, out_dir, campaigns, customers).events(spark)
 
 
 def stream_campaign_engagement(
     spark: SparkSession, raw_dir: str, out_dir: str, campaigns: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Per-campaign e-mail counts after the stream has taken in every arrived row."""
-    loader = run_event_stream(spark, raw_dir, out_dir, campaigns, customers, engagement=True)
-    table, _ = latest_state(spark, loader.engagement_dir)
-    return table.select(ENGAGEMENT_COLUMNS)
+    """Per-campaign e-mail counts after the stream has taken in every arrived row.
+
+    The counts are written once per run, however many micro-batches it had:
+    a late row can move an event to another campaign, so they come from the
+    merged table.
+    """
+    loader = run_event_stream(spark, raw_dir, out_dir, campaigns, customers)
+    version = new_version_name()
+    write_version(campaign_event_stats(loader.events(spark)).select(ENGAGEMENT_COLUMNS), f"{out_dir}/campaign_engagement", version)
+    return read_table(spark, f"{out_dir}/campaign_engagement", version)

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopmetrics.plans import incremental, loads
+from shopmetrics.plans import incremental
 from shopmetrics.plans.campaign_stats import campaign_event_stats
 from shopmetrics.plans.warehouse import Warehouse
 from shopmetrics.sources.raw import RawExports
-from shopmetrics.sources.tables import latest_state, state_versions
+from shopmetrics.sources.tables import append_changes, read_changes, state_versions
 from shopmetrics.streaming import events as event_stream
 from shopmetrics.streaming import spend as spend_stream
 
@@ -67,10 +67,11 @@ def test_incremental_spend_equal_full_load(spark, odd, scratch):
 
 def test_merging_the_same_rows_twice_changes_nothing(spark, odd):
     raw, w = odd
-    rows = incremental.prepare_transactions(w.customers)(raw.transactions)
-    once = loads.keep_latest_transaction(rows)
-    twice = loads.keep_latest_transaction(once.unionByName(rows))
+    rows = incremental.valid_transactions(raw.transactions)
+    once = incremental.merge_transactions(rows)
+    twice = incremental.merge_transactions(once.unionByName(rows.select(once.columns)))
     assert same_rows(once, twice)
+    assert same_rows(incremental.transactions_from(twice, w.customers), w.transactions)
 
 
 def test_event_stream_equals_load_and_survives_restart(spark, odd, odd_dir, scratch):
@@ -78,15 +79,15 @@ def test_event_stream_equals_load_and_survives_restart(spark, odd, odd_dir, scra
     out = event_stream.stream_load_email_events(spark, odd_dir, scratch, w.email_campaigns, w.customers)
     assert same_rows(out, w.email_events)
     loader = event_stream.EventBatchLoader(scratch, w.email_campaigns, w.customers)
-    before = state_versions(spark, loader.events_dir)
+    before = state_versions(spark, loader.log_dir)
     # Restart from the saved progress: nothing new arrives, nothing changes.
     again = event_stream.stream_load_email_events(spark, odd_dir, scratch, w.email_campaigns, w.customers)
-    assert state_versions(spark, loader.events_dir) == before
+    assert state_versions(spark, loader.log_dir) == before
     assert same_rows(again, w.email_events)
     # A replayed micro-batch (same id) is skipped.
     batch = spark.read.parquet(f"{odd_dir}/raw_email_events.parquet")
     loader(batch, int(before[-1][1]))
-    assert state_versions(spark, loader.events_dir) == before
+    assert state_versions(spark, loader.log_dir) == before
 
 
 def test_engagement_stream_counts(spark, odd, odd_dir, scratch):
@@ -99,18 +100,44 @@ def test_engagement_stream_counts(spark, odd, odd_dir, scratch):
     assert set(r.reason for r in orphans.select("reason").distinct().collect()) <= {"orphan_campaign", "orphan_customer"}
 
 
-def test_engagement_replay_of_later_batch_updates_only_touched_campaigns(spark, odd, scratch):
+def test_a_replayed_later_batch_counts_once(spark, odd, scratch):
     raw, w = odd
-    loader = event_stream.EventBatchLoader(scratch, w.email_campaigns, w.customers, engagement=True)
+    loader = event_stream.EventBatchLoader(scratch, w.email_campaigns, w.customers)
     cut = incremental.arrival_cutoffs(raw.email_events, 2)[0]
     first = raw.email_events.filter(F.col("ingested_at") <= F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz"))
     second = raw.email_events.filter(F.col("ingested_at") > F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz"))
     loader(first, 0)
     loader(second, 1)
     loader(second, 1)
-    counts, _ = latest_state(spark, loader.engagement_dir)
-    want = campaign_event_stats(w.email_events).select(event_stream.ENGAGEMENT_COLUMNS)
-    assert same_rows(counts, want)
+    assert len(state_versions(spark, loader.log_dir)) == 2
+    counts = campaign_event_stats(loader.events(spark))
+    assert same_rows(counts, campaign_event_stats(w.email_events))
+
+
+def test_events_and_sessions_regain_a_customer_who_comes_later(spark, odd, scratch):
+    raw, w = odd
+    early = w.customers.where("customer_id % 2 = 0")
+    events, sessions = f"{scratch}/events", f"{scratch}/sessions"
+    first = incremental.incremental_load_events(spark, events, raw.email_events, w.email_campaigns, early)
+    assert 0 < first.count() < w.email_events.count()
+    assert same_rows(incremental.incremental_load_events(spark, events, raw.email_events, w.email_campaigns, w.customers), w.email_events)
+    incremental.incremental_load_sessions(spark, sessions, raw.web_sessions, early)
+    assert same_rows(incremental.incremental_load_sessions(spark, sessions, raw.web_sessions, w.customers), w.website_sessions)
+
+
+def test_many_batches_are_merged_into_one(spark, scratch, monkeypatch):
+    monkeypatch.setattr("shopmetrics.sources.tables.COMPACT_AFTER", 3)
+
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    for i in range(7):
+        added = append_changes(spark.createDataFrame([("a", 1), (str(i), 1)], "k string, n long"), scratch, str(i), total)
+        assert added.count() == 2
+        rows, tag = read_changes(spark, scratch)
+        assert tag == str(i)
+        assert {r.k: r.n for r in total(rows).collect()} == {"a": i + 1, **{str(j): 1 for j in range(i + 1)}}
+    assert len(state_versions(spark, scratch)) == 9
 
 
 def test_spend_stream_equals_load(spark, odd, odd_dir, scratch):
