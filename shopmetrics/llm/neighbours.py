@@ -1,19 +1,16 @@
-"""Approximate nearest neighbours by cosine: NN-descent and greedy graph search.
+"""Exact nearest neighbours by cosine.
 
-NN-descent links every vector to good neighbours by comparing the neighbours of
-each node with one another, round after round, as Spark joins. A query then
-walks this graph: from a few entry points it keeps visiting the best nodes
-found so far and looks at their neighbours.
+Every query is compared with every vector: both are dealt into blocks, each
+pair of blocks is one matrix product, and only the best of each block go on.
+No neighbour is lost, however large the table is or however its vectors lie.
+The work grows with queries times vectors and spreads over all tasks.
 
-Equal vectors are one node, so large groups of copies neither crowd a
-neighbourhood nor a task. Half-precision unit vectors guide building and
-walking; the final order is computed in double precision on the originals.
+Equal vectors are compared once, so large groups of copies neither crowd out
+other neighbours nor fill a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -21,13 +18,8 @@ from pyspark.sql.window import Window
 
 from shopmetrics.llm.storage import keep
 
-DEGREE = 24         # neighbours kept per node
-REVERSE = 12        # nodes linking to it that also join its neighbourhood
-BLOCK = 1500        # nodes compared with each other to begin with
-ROUNDS = 6
-ENTRIES = 512       # nodes every query starts from
-VISITS, STEPS = 24, 9  # nodes that a query visits per step, and steps
-BEAM = 192          # best nodes a query remembers
+BLOCK = 8192  # vectors, and queries, per block
+AT_ONCE = 512  # queries of a block that are compared at a time
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -43,168 +35,34 @@ def usable(vectors: DataFrame) -> DataFrame:
     return v.where(F.size("embedding") == F.lit(size))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Half-precision vectors of a binary column, one per row."""
-    width = len(column[0].as_buffer()) // 2
-    data = np.frombuffer(b"".join(x.as_buffer() for x in column), np.float16)
-    return data.reshape(-1, width).astype(np.float32)
-
-
-def _half(nodes: DataFrame) -> DataFrame:
-    """node and its unit vector in half precision."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            if rows.num_rows:
-                x = rows.column("embedding").flatten().to_numpy().reshape(rows.num_rows, -1)
-                x = x / np.abs(x).max(1, keepdims=True)  # very large and very small ones keep their direction
-                x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float16)
-                yield pa.RecordBatch.from_arrays([rows.column("vec_id"), pa.array([r.tobytes() for r in x], pa.binary())], ["node", "unit"])
-
-    return nodes.mapInArrow(run, "node long, unit binary")
+def _directions(rows: pa.Table) -> np.ndarray:
+    """Unit vectors of the column ``embedding``, one per row."""
+    x = rows.column("embedding").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    x = x / np.abs(x).max(1, keepdims=True)  # very large and very small ones keep their direction
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-_LINKS = "node long, near array<long>, score array<float>"
+def _closest(starts: DataFrame, nodes: DataFrame, most: int) -> DataFrame:
+    """start, node: for each vector of ``starts`` the best ``most`` of each block of ``nodes``, with their score."""
 
-
-def _links(node: np.ndarray, near: np.ndarray, score: np.ndarray, kept: np.ndarray) -> pa.RecordBatch:
-    """Rows of neighbours from matrices, with only the ``kept`` entries."""
-    offsets = pa.array(np.concatenate([[0], np.cumsum(kept.sum(1))]).astype(np.int32))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(node), pa.ListArray.from_arrays(offsets, pa.array(near[kept])),
-         pa.ListArray.from_arrays(offsets, pa.array(score[kept].astype(np.float32)))], ["node", "near", "score"])
-
-
-def _within_groups(groups: DataFrame, most: int) -> DataFrame:
-    """Compare the members of each group with one another; each gets its best ``most``, if better than its ``floor``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for i in range(rows.num_rows):
-                members = rows.column("members")[i].values
-                if len(members) < 2:
-                    continue
-                node, floor = members.field("node").to_numpy(), members.field("floor").to_numpy()
-                x = _matrix(members.field("unit"))
-                score = x @ x.T
-                np.fill_diagonal(score, -2)
-                k = min(most, len(node) - 1)
+    def compare(asked: pa.Table, block: pa.Table) -> pa.Table:
+        start, node, k = asked.column("vec_id").to_numpy(), block.column("vec_id").to_numpy(), min(most, block.num_rows)
+        found = []
+        if asked.num_rows and k:
+            x, y = _directions(asked), _directions(block).T
+            for i in range(0, len(x), AT_ONCE):
+                score = x[i:i + AT_ONCE] @ y
                 best = np.argpartition(-score, k - 1, axis=1)[:, :k]
-                value = np.take_along_axis(score, best, 1)
-                better = value > floor[:, None]
-                some = better.any(1)
-                if some.any():
-                    yield _links(node[some], node[best[some]], value[some], better[some])
-
-    return groups.select("members").mapInArrow(run, _LINKS)
-
-
-def _best(links: DataFrame, most: int) -> DataFrame:
-    """One row per node with the best ``most`` distinct neighbours of all its rows."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            lists = rows.column("near")
-            row = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy())
-            near, score = lists.flatten().to_numpy(), rows.column("score").flatten().to_numpy()
-            order = np.lexsort((near, -score, row))
-            row, near, score = row[order], near[order], score[order]
-            by_near = np.lexsort((np.arange(len(row)), near, row))
-            again = np.zeros(len(row), bool)
-            again[by_near[1:]] = (near[by_near][1:] == near[by_near][:-1]) & (row[by_near][1:] == row[by_near][:-1])
-            row, near, score = row[~again], near[~again], score[~again]
-            place = np.arange(len(row)) - np.searchsorted(row, row)
-            top = place < most
-            offsets = pa.array(np.searchsorted(row[top], np.arange(rows.num_rows + 1)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("node"), pa.ListArray.from_arrays(offsets, pa.array(near[top])),
-                 pa.ListArray.from_arrays(offsets, pa.array(score[top]))], ["node", "near", "score"])
-
-    merged = links.groupBy("node").agg(F.flatten(F.collect_list("near")).alias("near"), F.flatten(F.collect_list("score")).alias("score"))
-    return merged.mapInArrow(run, _LINKS)
-
-
-def _member(unit: str = "unit", floor: Column | None = None) -> Column:
-    return F.struct("node", unit, (floor if floor is not None else F.lit(-2.0)).cast("float").alias("floor"))
-
-
-def neighbour_graph(units: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
-    """NN-descent over (node, unit): for each node its best ``degree`` neighbours and their scores."""
-    n = units.count()
-    blocks = max(1, -(-n // BLOCK))
-    # Begin with the best neighbours within even random blocks, dealt out twice.
-    dealt = units.withColumn("block", F.explode(F.array(*[F.pmod(F.xxhash64("node", F.lit(t)), F.lit(blocks)) * 2 + t for t in range(2)])))
-    groups = dealt.groupBy("block").agg(F.collect_list(_member()).alias("members"))
-    graph = keep(_best(_within_groups(groups, degree), degree), "graph")
-    for turn in range(rounds if blocks > 1 else 0):
-        edges = graph.select("node", F.explode("near").alias("other"))
-        # A node's own links and a few that lead to it, chosen by hash: much-linked nodes don't gather more.
-        chosen = Window.partitionBy("other").orderBy(F.xxhash64("node", "other", F.lit(turn)), "node")
-        back = edges.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= REVERSE).select(F.col("other").alias("hub"), "node")
-        around = edges.select(F.col("node").alias("hub"), F.col("other").alias("node")).union(back).distinct()
-        floors = graph.select("node", F.when(F.size("near") >= degree, F.array_min("score")).otherwise(-2.0).alias("floor"))
-        known = around.join(units.join(floors, "node", "left"), "node")
-        groups = known.groupBy("hub").agg(F.collect_list(_member(floor=F.coalesce("floor", F.lit(-2.0)))).alias("members"))
-        graph = keep(_best(graph.union(_within_groups(groups, 8)), degree), "graph")
-    return graph
-
-
-def _walk(queries: DataFrame, units: DataFrame, graph: DataFrame) -> DataFrame:
-    """Greedy search for each (query, unit): query and its beam of best nodes with scores."""
-    # What a visit needs: a node's neighbours with their vectors.
-    around = (graph.select("node", F.posexplode("near").alias("place", "near"))
-              .join(units.select(F.col("node").alias("near"), "unit"), "near")
-              .groupBy("node").agg(F.collect_list("near").alias("near"), F.collect_list("unit").alias("units")))
-    around = keep(around, "visits")
-    # At most ENTRIES vectors, whatever the size of the table.
-    entries = units.orderBy(F.xxhash64("node"), "node").limit(ENTRIES).toPandas()
-    entry_id = entries["node"].to_numpy(np.int64)
-    entry_unit = np.frombuffer(b"".join(entries["unit"]), np.float16).reshape(len(entries), -1).astype(np.float32)
-    schema = "query long, unit binary, near array<long>, score array<float>, visited array<boolean>"
-
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            if rows.num_rows:
-                score = _matrix(rows.column("unit")) @ entry_unit.T
-                order = np.argsort(-score, axis=1)[:, :BEAM]
-                value = np.take_along_axis(score, order, 1)
-                yield pa.RecordBatch.from_pydict({"query": rows.column("query"), "unit": rows.column("unit"), "near": pa.array(list(entry_id[order])),
-                                                  "score": pa.array(list(value)), "visited": pa.array([[False] * order.shape[1]] * rows.num_rows)})
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            if rows.num_rows:
-                lists = rows.column("units")
-                row = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy())
-                score = np.einsum("ij,ij->i", _matrix(rows.column("unit"))[row], _matrix(lists.flatten()))
-                yield pa.RecordBatch.from_arrays([rows.column("query"), rows.column("near"), pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(row, np.arange(rows.num_rows + 1)).astype(np.int32)), pa.array(score.astype(np.float32)))], ["query", "near", "score"])
-
-    def remember(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            out = []
-            for r in rows.to_pylist():
-                visited = dict(zip(r["near"], r["visited"]))
-                ranked = sorted(r["near"], key=dict(zip(r["near"], r["score"])).get, reverse=True)
-                now = set([x for x in ranked if not visited[x]][:VISITS])  # visited in the step just made
-                scores = dict(zip(r["near"], r["score"]))
-                for near, score in zip(r["found"] or [], r["found_score"] or []):
-                    scores.setdefault(near, score)
-                best = sorted(scores, key=lambda x: (-scores[x], x))[:BEAM]
-                out.append({"query": r["query"], "unit": r["unit"], "near": best, "score": [scores[x] for x in best],
-                            "visited": [visited.get(x, False) or x in now for x in best]})
-            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
-                ("query", pa.int64()), ("unit", pa.binary()), ("near", pa.list_(pa.int64())), ("score", pa.list_(pa.float32())), ("visited", pa.list_(pa.bool_()))]))
-
-    beams = keep(queries.mapInArrow(begin, schema), "beams")
-    for _ in range(STEPS):
-        # The beam is in descending order, so its first unvisited nodes are the best.
-        new = F.filter("near", lambda x, i: ~F.get("visited", i))
-        visits = beams.select("query", "unit", F.explode(F.slice(new, 1, VISITS)).alias("node")).join(around, "node")
-        found = visits.select("query", "unit", "near", "units").mapInArrow(look, "query long, near array<long>, score array<float>")
-        found = found.groupBy("query").agg(F.flatten(F.collect_list("near")).alias("found"), F.flatten(F.collect_list("score")).alias("found_score"))
-        beams = keep(beams.join(found, "query", "left").mapInArrow(remember, schema), "beams")
-    return beams.select("query", "near")
+                found.append((np.repeat(start[i:i + AT_ONCE], k), node[best].ravel(), np.take_along_axis(score, best, 1).ravel()))
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.array([], t) for t in (np.int64, np.int64, np.float64)]
+        return pa.table(dict(zip(("start", "node", "near"), columns)))
+
+    a, b = (max(1, -(-rows.count() // BLOCK)) for rows in (starts, nodes))
+    own, every = (lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))), (lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
+    # Each row goes to every block of the other side.
+    left = starts.select("vec_id", "embedding", own(a).alias("asked"), every(b).alias("block"))
+    right = nodes.select("vec_id", "embedding", every(a).alias("asked"), own(b).alias("block"))
+    return left.groupBy("asked", "block").cogroup(right.groupBy("asked", "block")).applyInArrow(compare, "start long, node long, near double")
 
 
 def cosine(a: Column, b: Column) -> Column:
@@ -214,7 +72,7 @@ def cosine(a: Column, b: Column) -> Column:
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` nearest vectors found for each vec_id of ``queries``: query_id, rank from 1, vec_id, score (cosine).
+    """The ``k`` nearest vectors for each vec_id of ``queries``: query_id, rank from 1, vec_id, score (cosine).
 
     A query is a row of ``vectors`` and not its own neighbour; ties go to the
     smaller vec_id. Vectors without a direction (see ``usable``) take no part.
@@ -223,18 +81,20 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     good = keep(usable(vectors), "vectors")
     nodes = good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
     nodes = keep(nodes.select("vec_id", "embedding"), "nodes")
-    units = keep(_half(nodes), "units")
-    graph = neighbour_graph(units)
     # Of equal vectors only the first few can be among the k nearest.
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     copies = good.withColumn("n", place).where(F.col("n") <= k + 1).select(F.col("embedding").alias("same"), F.col("vec_id").alias("member"))
-    members = keep(nodes.join(copies, F.col("embedding") == F.col("same")).select(F.col("vec_id").alias("node"), "member", "embedding"), "members")
+    members = nodes.join(copies, F.col("embedding") == F.col("same")).select(F.col("vec_id").alias("node"), "member", "embedding")
     asked = queries.select(F.col("vec_id").alias("query_id")).distinct().join(good, F.col("query_id") == F.col("vec_id")).select(
         "query_id", F.col("embedding").alias("wanted"))
-    asked = keep(asked, "queries")
-    units_asked = _half(asked.select(F.col("query_id").alias("vec_id"), F.col("wanted").alias("embedding"))).withColumnRenamed("node", "query")
-    found = _walk(units_asked, units, graph).select(F.col("query").alias("query_id"), F.explode(F.slice("near", 1, 4 * k + 4)).alias("node"))
-    scored = (found.join(members, "node").join(asked, "query_id").where("member != query_id")
+    # Queries with equal vectors are compared once.
+    asked = keep(asked.join(nodes, F.col("wanted") == F.col("embedding")).select("query_id", "wanted", F.col("vec_id").alias("start")), "queries")
+    starts = keep(nodes.join(asked.select(F.col("start").alias("vec_id")), "vec_id", "left_semi"), "starts")
+    # Some more than k, since the final score may order near ties differently.
+    most = 4 * k + 4
+    best = F.row_number().over(Window.partitionBy("start").orderBy(F.desc("near"), "node"))
+    found = keep(_closest(starts, nodes, most).withColumn("n", best).where(F.col("n") <= most).select("start", "node"), "found")
+    scored = (found.join(members, "node").join(asked, "start").where("member != query_id")
               .select("query_id", F.col("member").alias("vec_id"), cosine(F.col("wanted"), F.col("embedding")).alias("score")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -15,7 +15,7 @@ def vectors(spark):
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>"), rows[:-6]
 
 
-def test_search_finds_nearly_all_neighbours(vectors):
+def test_search_finds_all_neighbours(vectors):
     frame, good = vectors
     ids, x = np.array([r[0] for r in good]), np.array([r[1] for r in good])
     x /= np.linalg.norm(x, axis=1)[:, None]
@@ -31,10 +31,25 @@ def test_search_finds_nearly_all_neighbours(vectors):
         best = ids[np.lexsort((ids, -score.round(12)))[:5]].tolist()
         hits += len(set(best) & {v for v, _ in found})
         assert all(abs(s - score[ids == v][0]) < 1e-9 for v, s in found)
-    assert hits >= 0.9 * 5 * len(got)
+    assert hits == 5 * len(got)
     assert [v for v, _ in got[3]] == [2000, 2001, 2002, 2003, 2004]  # equal vectors: smaller ids first
 
 
+def test_neighbours_are_found_in_many_separate_clusters(spark):
+    # Made-up vectors: 400 clusters of 30, far from one another.
+    rng = np.random.default_rng(7)
+    x = np.repeat(rng.normal(size=(400, 32)), 30, 0) + 0.3 * rng.normal(size=(12000, 32))
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    found = neighbours.search(frame, frame.where("vec_id % 30 = 4"), k=5).collect()
+    hits = 0
+    for query in range(4, 12000, 30):
+        score = x @ x[query]
+        score[query] = -2
+        hits += len(set(np.argsort(-score)[:5].tolist()) & {r.vec_id for r in found if r.query_id == query})
+    assert hits == 5 * 400
+
+
 def test_few_vectors_give_few_rows(vectors):
     frame = vectors[0].where("vec_id < 3 or vec_id = 3001")
     assert neighbours.search(frame, frame, k=5).count() == 6
