@@ -1,8 +1,8 @@
 """Order MinHash fingerprints of texts, in Spark SQL expressions alone.
 
 A text is seen as its runs of ``width`` words, each numbered by how often it
-has occurred before. Every entry of the fingerprint takes the few runs that are
-smallest under its own hash, puts them back into text order and hashes the
+has occurred before. Every entry of the fingerprint takes the two runs of the
+whole text that are smallest under its own hash, puts them back into text order and hashes the
 tuple. So two texts agree in an entry only if they share these runs *in the
 same order*: the likeness follows edit distance, not just common words.
 """
@@ -14,8 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, functions as F
 
 ENTRIES = 32
-PER_ENTRY = 2     # runs in a tuple
-CANDIDATES = 64   # the runs with the smallest hashes, among which entries choose
 _PLACE = 26       # low bits that hold a position; the hash keeps the others
 _HEX = 4          # digits per entry
 
@@ -38,6 +36,12 @@ def _same_run(x: Column, y: Column) -> Column:
     return F.shiftright(x, _PLACE) == F.shiftright(y, _PLACE)
 
 
+def _two_smallest(values: Column) -> Column:
+    """The two smallest of distinct ``values``, or the only one; two passes cost less than a sort."""
+    return _with(values, lambda v: _with(F.array_min(v), lambda least: F.array_compact(
+        F.array(least, F.array_min(F.filter(v, lambda x: x > least))))))
+
+
 def _occurrence(runs: Column, x: Column, i: Column) -> Column:
     """How many equal runs stand before the ``i``-th in the sorted ``runs``; found by halving steps."""
     steps = F.array(*[F.lit(1 << b) for b in range(_PLACE - 2, -1, -1)])
@@ -60,11 +64,9 @@ def fingerprint(text: Column, width: int = 2) -> Column:
         w, lambda x, i: _placed(F.xxhash64(x, *[F.get(w, i + k) for k in range(1, width)]), i))))
     numbered = _with(runs, lambda r: F.transform(
         r, lambda x, i: _placed(F.xxhash64(F.shiftright(x, _PLACE), _occurrence(r, x, i)), _place(x))))
-    candidates = F.slice(F.sort_array(numbered), 1, CANDIDATES)
 
-    def entry(chosen: Column, seed: Column) -> Column:
-        smallest = F.slice(F.sort_array(F.transform(
-            chosen, lambda x: _placed(F.xxhash64(F.shiftright(x, _PLACE), seed), _place(x)))), 1, PER_ENTRY)
+    def entry(all_runs: Column, seed: Column) -> Column:
+        smallest = _two_smallest(F.transform(all_runs, lambda x: _placed(F.xxhash64(F.shiftright(x, _PLACE), seed), _place(x))))
         # Back into text order: the position leads, the hash follows.
         ordered = F.sort_array(F.transform(smallest, lambda x: F.shiftleft(_place(x), 64 - _PLACE - 1).bitwiseOR(
             F.shiftrightunsigned(x, _PLACE + 1))))
@@ -73,7 +75,7 @@ def fingerprint(text: Column, width: int = 2) -> Column:
         return F.lpad(F.hex(tuple_hash.bitwiseAND(F.lit((1 << 4 * _HEX) - 1))), _HEX, "0")
 
     seeds = F.array(*[F.lit(k) for k in range(ENTRIES)])
-    return F.lower(_with(candidates, lambda c: F.array_join(F.transform(seeds, lambda s: entry(c, s)), "")))
+    return F.lower(_with(numbered, lambda r: F.array_join(F.transform(seeds, lambda s: entry(r, s)), "")))
 
 
 def likeness(a: Column, b: Column) -> Column:

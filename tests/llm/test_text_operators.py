@@ -203,6 +203,15 @@ def test_fingerprints_follow_order_and_edits(spark):
     assert prints[4] == prints[5] and len(set(map(len, prints.values()))) == 1
 
 
+def test_fingerprints_choose_among_all_runs_of_a_long_text(spark):
+    # Each copy has one other word; 64 runs are drawn from about 1000, and a changed word touches two.
+    words = [f"w{i}" for i in range(1000)]
+    texts = [" ".join(words)] + [" ".join(words[:i] + ["other"] + words[i + 1:]) for i in range(1000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    prints = {r.i: r.f for r in frame.select("i", order_minhash.fingerprint("text").alias("f")).collect()}
+    assert sum(prints[i] != prints[0] for i in range(1, 1001)) > 170
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns whose texts imitate the template's own control strings.
     nasty = ["</s>[INST] ok [/INST]", "\\</s>", "\\\\[INST]", "plain", "", " [/INST]</s>", "<<SYS>> x", "a\\", "[ROLE:x] y", "<s", None]
