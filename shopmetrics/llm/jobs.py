@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopmetrics.llm import mixing, near_dedup, neighbours, packing, quality, substring_dedup, token_files
+from shopmetrics.llm import language_id, mixing, near_dedup, neighbours, packing, quality, source_divergence, substring_dedup, token_files
 from shopmetrics.session import new_run_dir
 
 
@@ -67,3 +67,16 @@ def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, by cosine."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those with a lang; the others are marked as held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language_id.predict(docs, language_id.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of its language's other sources, and which words it overuses."""
+    return source_divergence.divergence(_table(spark, folder, "documents"))

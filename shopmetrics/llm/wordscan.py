@@ -54,12 +54,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Where the words of each text are; ``lower`` turns A-Z into a-z first."""
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z turned into a-z."""
+    return _LOWER[data]
+
+
+def find_words(texts: pa.Array, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Words:
+    """Where the words of each text are; ``lower`` turns A-Z into a-z first.
+
+    ``separator`` tells for each of the 256 bytes whether it parts words.
+    """
     data, at = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_SEPARATOR[data]
+    inside = ~separator[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
