@@ -1,10 +1,10 @@
 """Incremental loads: add newly arrived raw rows to a loaded table.
 
 Each run takes the raw rows whose ``ingested_at`` is after the last run's mark,
-applies the keep rule of the full load and appends them to a log, with the new
-mark in the same commit. The table is the merged log. Every conflict rule is a
+applies the keep rule of the full load and writes them as a batch named after
+the new mark. The table is all batches, merged. Every conflict rule is a
 maximum over the candidate rows and every total a sum, so the order of arrival
-does not matter. Rows with unknown parents stay in the log: when the parent
+does not matter. Rows with unknown parents stay in their batch: when the parent
 arrives, they appear, as in a full load.
 """
 
@@ -19,18 +19,17 @@ from pyspark.sql import functions as F
 from shopmetrics.operators.parents import null_unknown_parent
 from shopmetrics.plans import loads
 from shopmetrics.operators.clean import EVENT_COLUMNS, SESSION_COLUMNS, TRANSACTION_COLUMNS
-from shopmetrics.sources.tables import append_changes, read_changes
+from shopmetrics.sources.tables import batch_names, read_batches, write_batch
 
-_EPOCH = dt.datetime(1970, 1, 1)
+_EPOCH = dt.datetime(1, 1, 1)
 
 
 def _mark_to_text(mark: dt.datetime) -> str:
-    return str(int((mark - _EPOCH) / dt.timedelta(microseconds=1)))
+    """Microseconds since year 1, with leading zeros: such names sort by time."""
+    return f"{((mark - _EPOCH) // dt.timedelta(microseconds=1)):020d}"
 
 
-def _text_to_mark(text: str | None) -> dt.datetime | None:
-    if not text:
-        return None
+def _text_to_mark(text: str) -> dt.datetime:
     return _EPOCH + dt.timedelta(microseconds=int(text))
 
 
@@ -47,28 +46,29 @@ def take_in(
     merge: Callable[[DataFrame], DataFrame],
     until: dt.datetime | None = None,
 ) -> DataFrame:
-    """Add what arrived since the last run to the log and return all its rows, not yet merged.
+    """Add what arrived since the last run as one batch and return the rows of all batches, not yet merged.
 
     ``prepare`` cleans raw rows and applies the keep rule; ``merge`` reduces
     them. ``until`` bounds the run's ingestion window (the default takes
-    everything that has arrived).
+    everything that has arrived). A batch is named after its latest arrival.
     """
-    rows, tag = read_changes(spark, log_dir)
-    batch, mark = raw, _text_to_mark(tag)
-    if mark is not None:
-        batch = batch.filter(F.col("ingested_at") > _ntz(mark))
+    done = batch_names(spark, log_dir)
+    batch = raw
+    if done:
+        batch = batch.filter(F.col("ingested_at") > _ntz(_text_to_mark(done[-1])))
     if until is not None:
         batch = batch.filter(F.col("ingested_at") <= _ntz(until))
     new_mark = batch.agg(F.max("ingested_at")).first()[0]
-    if new_mark is None:  # nothing has arrived: the rows as they are, or none
-        return merge(prepare(batch)) if rows is None else rows
-    append_changes(prepare(batch), log_dir, _mark_to_text(new_mark), merge)
-    return read_changes(spark, log_dir)[0]
+    if new_mark is not None:
+        write_batch(merge(prepare(batch)), log_dir, _mark_to_text(new_mark))
+    elif not done:  # nothing has ever arrived
+        return merge(prepare(batch))
+    return read_batches(spark, log_dir)
 
 
 # ---------------------------------------------------------------- per table
 #
-# Logs hold one row per key and parents, also where a parent is unknown: it may
+# Batches hold one row per key and parents, also where a parent is unknown: it may
 # come later. Parents are checked when the table is read.
 
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopmetrics.session import new_run_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,75 +76,45 @@ def read_table(spark: SparkSession, table_dir: str, version: str | None = None)
     return spark.read.parquet(f"{table_dir}/v={version}")
 
 
-# ---------------------------------------------------------------- state tables
-#
-# Incremental and streaming loads keep their table as a sequence of versions
-# named ``<sequence>.<tag>``. The tag records what the version has absorbed
-# (an ingestion-time mark or a stream batch id), so the table and its progress
-# change together in one commit: a run stopped before the commit leaves the
-# old version and old progress in place, and a rerun redoes exactly the same
-# work.
-
-
-def state_versions(spark: SparkSession, table_dir: str, committed_only: bool = True) -> list[tuple[int, str]]:
-    """(sequence, tag) of the versions under ``table_dir``, oldest first."""
-    out = []
-    for name in list_versions(spark, table_dir, committed_only):
-        seq, _, tag = name.partition(".")
-        if seq.isdigit():
-            out.append((int(seq), tag))
-    return sorted(out)
-
-
-def latest_state(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, str | None]:
-    """The newest committed state version and its tag, or (None, None)."""
-    versions = state_versions(spark, table_dir)
-    if not versions:
-        return None, None
-    seq, tag = versions[-1]
-    return read_table(spark, table_dir, f"{seq:010d}.{tag}"), tag
-
-
-def commit_state(spark: SparkSession, df: DataFrame, table_dir: str, tag: str) -> DataFrame:
-    """Write ``df`` as the next state version tagged ``tag`` and return it read back."""
-    every = state_versions(spark, table_dir, committed_only=False)
-    seq = (every[-1][0] + 1) if every else 1
-    name = f"{seq:010d}.{tag}"
-    write_version(df, table_dir, name)
-    return read_table(spark, table_dir, name)
-
-
-# ---------------------------------------------------------------- change logs
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` into a fresh folder of the shared storage and read it back.
+
+    What several later steps use is then computed once, and a lost executor
+    costs a re-read.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# ---------------------------------------------------------------- batches
 #
-# A large table that grows by batches is kept as the batches themselves and
-# merged when it is read, so a run writes as much as its batch holds. Every so
-# many batches the merged rows are written as one version that stands for all
-# before it.
+# A table that grows by batches is kept as the batches themselves, one folder
+# each, and grouped by key when it is read. A run writes as much as its batch
+# holds; a batch that is there already is not written again.
 
-COMPACT_AFTER = 20
-_MERGED = ".merged"
 
+def _batches(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """The folder's version of each complete batch, by the batch's name."""
+    return {version.partition(".")[0]: version for version in list_versions(spark, table_dir)}
 
-def read_changes(spark: SparkSession, log_dir: str) -> tuple[DataFrame | None, str | None]:
-    """The rows of all batches, not yet merged, and the newest batch's tag, or (None, None)."""
-    versions = state_versions(spark, log_dir)
-    if not versions:
-        return None, None
-    start = max((i for i, (_, tag) in enumerate(versions) if tag.endswith(_MERGED)), default=0)
-    paths = [f"{log_dir}/v={seq:010d}.{tag}" for seq, tag in versions[start:]]
-    return spark.read.parquet(*paths), versions[-1][1].removesuffix(_MERGED)
 
+def batch_names(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the complete batches, sorted."""
+    return sorted(_batches(spark, table_dir))
 
-def append_changes(df: DataFrame, log_dir: str, tag: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add the batch ``df`` under ``tag`` and return it read back.
 
-    ``merge`` reduces rows of several batches; merging merged rows again must
-    change nothing. A run stopped before the end leaves no trace of its batch.
-    """
-    spark = df.sparkSession
-    batch = commit_state(spark, merge(df), log_dir, tag)
-    versions = state_versions(spark, log_dir)
-    since = next((i for i, (_, t) in enumerate(reversed(versions)) if t.endswith(_MERGED)), len(versions))
-    if since >= COMPACT_AFTER:
-        commit_state(spark, merge(read_changes(spark, log_dir)[0]), log_dir, tag + _MERGED)
-    return batch
+def write_batch(df: DataFrame, table_dir: str, name: str) -> None:
+    """Add ``df`` as the batch ``name`` (without dots), unless that batch is complete already."""
+    if name not in _batches(df.sparkSession, table_dir):
+        write_version(df, table_dir, f"{name}.{uuid.uuid4().hex[:8]}")
+
+
+def read_batches(spark: SparkSession, table_dir: str, *names: str) -> DataFrame:
+    """The rows of all complete batches, or of the named ones, with their ``batch``."""
+    found = _batches(spark, table_dir)
+    paths = [f"{table_dir}/v={found[name]}" for name in names or sorted(found)]
+    if not paths:
+        raise FileNotFoundError(f"no complete batch under {table_dir}")
+    rows = spark.read.parquet(*paths)
+    return rows.withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), r"/v=([^./]+)\.[^/]*/[^/]*$", 1))

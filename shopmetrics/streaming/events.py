@@ -1,13 +1,13 @@
 """Continuous load of e-mail events, and per-campaign counts.
 
-Each micro-batch is cleaned as the batch load does and appended to a log, of
-which the events table is the merged view; so the result never depends on
+Each micro-batch is cleaned as the batch load does and kept as a folder of its
+own; the events table is all of them, merged; so the result never depends on
 arrival order, and an event whose campaign or customer comes later appears with
 it. Rows without parents are also set aside in an orphan folder.
 
-Every write is tagged with the micro-batch id and committed as one version;
-when Spark replays a batch after a restart, the steps that already committed
-it are skipped, so nothing is lost or applied twice.
+Every write is named after the micro-batch id; when Spark replays a batch after
+a restart, the writes already complete are skipped, so nothing is lost or
+applied twice.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from shopmetrics.operators.clean import EVENT_COLUMNS
 from shopmetrics.operators.parents import with_parent_flag
 from shopmetrics.plans.campaign_stats import campaign_event_stats
 from shopmetrics.plans.incremental import events_from, merge_events, valid_events
-from shopmetrics.sources.tables import append_changes, list_versions, new_version_name, read_changes, read_table, write_version
+from shopmetrics.sources.tables import new_version_name, read_batches, read_table, write_batch, write_version
 from shopmetrics.streaming.source import raw_stream
 
 ENGAGEMENT_COLUMNS = ["campaign_id", "total_sent", "delivered", "opened", "clicked", "unsubscribed"]
@@ -35,14 +35,9 @@ class EventBatchLoader:
         self.log_dir = f"{out_dir}/email_event_log"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _, tag = read_changes(spark, self.log_dir)
-        if tag is None or int(tag) < batch_id:
-            append_changes(valid_events(batch), self.log_dir, str(batch_id), merge_events)
-        orphan_dir, name = f"{self.out_dir}/orphan_events", f"{batch_id:010d}"
-        if name not in list_versions(spark, orphan_dir):
-            added = next(v for v in list_versions(spark, self.log_dir) if v.partition(".")[2] == str(batch_id))
-            write_version(self._orphans(read_table(spark, self.log_dir, added)), orphan_dir, name)
+        spark, name = batch.sparkSession, f"{batch_id:010d}"
+        write_batch(merge_events(valid_events(batch)), self.log_dir, name)
+        write_batch(self._orphans(read_batches(spark, self.log_dir, name)), f"{self.out_dir}/orphan_events", name)
 
     def _orphans(self, events: DataFrame) -> DataFrame:
         flagged = with_parent_flag(events, "campaign_id", self.campaigns, "_has_campaign")
@@ -52,7 +47,7 @@ class EventBatchLoader:
 
     def events(self, spark: SparkSession) -> DataFrame:
         """The events table as far as it has streamed."""
-        return events_from(read_changes(spark, self.log_dir)[0], self.campaigns, self.customers)
+        return events_from(read_batches(spark, self.log_dir), self.campaigns, self.customers)
 
 
 def run_event_stream(spark: SparkSession, raw_dir: str, out_dir: str, campaigns: DataFrame, customers: DataFrame) -> EventBatchLoader:

@@ -7,7 +7,7 @@ from shopmetrics.plans import incremental
 from shopmetrics.plans.campaign_stats import campaign_event_stats
 from shopmetrics.plans.warehouse import Warehouse
 from shopmetrics.sources.raw import RawExports
-from shopmetrics.sources.tables import append_changes, read_changes, state_versions
+from shopmetrics.sources.tables import batch_names, read_batches, write_batch
 from shopmetrics.streaming import events as event_stream
 from shopmetrics.streaming import spend as spend_stream
 
@@ -44,9 +44,9 @@ def test_incremental_events_and_rerun(spark, odd, scratch):
         lambda u: incremental.incremental_load_events(spark, scratch, raw.email_events, w.email_campaigns, w.customers, u),
     )
     assert same_rows(out, w.email_events)
-    versions = state_versions(spark, scratch)
+    batches = batch_names(spark, scratch)
     again = incremental.incremental_load_events(spark, scratch, raw.email_events, w.email_campaigns, w.customers)
-    assert state_versions(spark, scratch) == versions
+    assert batch_names(spark, scratch) == batches
     assert same_rows(again, w.email_events)
 
 
@@ -79,15 +79,15 @@ def test_event_stream_equals_load_and_survives_restart(spark, odd, odd_dir, scra
     out = event_stream.stream_load_email_events(spark, odd_dir, scratch, w.email_campaigns, w.customers)
     assert same_rows(out, w.email_events)
     loader = event_stream.EventBatchLoader(scratch, w.email_campaigns, w.customers)
-    before = state_versions(spark, loader.log_dir)
+    before = batch_names(spark, loader.log_dir)
     # Restart from the saved progress: nothing new arrives, nothing changes.
     again = event_stream.stream_load_email_events(spark, odd_dir, scratch, w.email_campaigns, w.customers)
-    assert state_versions(spark, loader.log_dir) == before
+    assert batch_names(spark, loader.log_dir) == before
     assert same_rows(again, w.email_events)
     # A replayed micro-batch (same id) is skipped.
     batch = spark.read.parquet(f"{odd_dir}/raw_email_events.parquet")
-    loader(batch, int(before[-1][1]))
-    assert state_versions(spark, loader.log_dir) == before
+    loader(batch, int(before[-1]))
+    assert batch_names(spark, loader.log_dir) == before
 
 
 def test_engagement_stream_counts(spark, odd, odd_dir, scratch):
@@ -109,7 +109,7 @@ def test_a_replayed_later_batch_counts_once(spark, odd, scratch):
     loader(first, 0)
     loader(second, 1)
     loader(second, 1)
-    assert len(state_versions(spark, loader.log_dir)) == 2
+    assert len(batch_names(spark, loader.log_dir)) == 2
     counts = campaign_event_stats(loader.events(spark))
     assert same_rows(counts, campaign_event_stats(w.email_events))
 
@@ -125,19 +125,18 @@ def test_events_and_sessions_regain_a_customer_who_comes_later(spark, odd, scrat
     assert same_rows(incremental.incremental_load_sessions(spark, sessions, raw.web_sessions, w.customers), w.website_sessions)
 
 
-def test_many_batches_are_merged_into_one(spark, scratch, monkeypatch):
-    monkeypatch.setattr("shopmetrics.sources.tables.COMPACT_AFTER", 3)
+def test_a_batch_is_written_once_and_a_half_written_one_again(spark, scratch):
+    def rows(*values):
+        return spark.createDataFrame([(v,) for v in values], "n long")
 
-    def total(rows):
-        return rows.groupBy("k").agg(F.sum("n").alias("n"))
-
-    for i in range(7):
-        added = append_changes(spark.createDataFrame([("a", 1), (str(i), 1)], "k string, n long"), scratch, str(i), total)
-        assert added.count() == 2
-        rows, tag = read_changes(spark, scratch)
-        assert tag == str(i)
-        assert {r.k: r.n for r in total(rows).collect()} == {"a": i + 1, **{str(j): 1 for j in range(i + 1)}}
-    assert len(state_versions(spark, scratch)) == 9
+    write_batch(rows(1, 2), scratch, "001")
+    write_batch(rows(9), scratch, "001")
+    # A run stopped while it wrote leaves a folder without the marker of a finished job.
+    rows(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/v=002.stopped")
+    assert batch_names(spark, scratch) == ["001"]
+    write_batch(rows(3), scratch, "002")
+    assert sorted(map(tuple, read_batches(spark, scratch).collect())) == [(1, "001"), (2, "001"), (3, "002")]
+    assert [r.n for r in read_batches(spark, scratch, "002").collect()] == [3]
 
 
 def test_spend_stream_equals_load(spark, odd, odd_dir, scratch):
