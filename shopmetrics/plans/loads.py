@@ -72,9 +72,13 @@ def load_customers(raw_customers: DataFrame) -> DataFrame:
     id has different cleaned rows, the smallest (email, first_name, last_name)
     wins.
     """
-    kept = cleaned_customers(raw_customers).filter(F.col("reject_reason").isNull()).select(CUSTOMER_COLUMNS)
+    return keep_smallest_customer(cleaned_customers(raw_customers).filter(F.col("reject_reason").isNull()).select(CUSTOMER_COLUMNS))
+
+
+def keep_smallest_customer(customers: DataFrame) -> DataFrame:
+    """One row per customer_id: smallest email, then first_name, then last_name."""
     return keep_one_per_key(
-        kept, ["customer_id"], [F.col("email"), F.col("first_name"), F.col("last_name")], prefer_smallest=True
+        customers, ["customer_id"], [F.col("email"), F.col("first_name"), F.col("last_name")], prefer_smallest=True
     ).select(CUSTOMER_COLUMNS)
 
 
@@ -89,10 +93,14 @@ def cleaned_campaigns(raw_campaigns: DataFrame, carry: Sequence[Column] = ()) ->
 
 def load_email_campaigns(raw_campaigns: DataFrame) -> DataFrame:
     """One row per integer campaign_id; on conflict the smallest name, then subject line."""
-    kept = cleaned_campaigns(raw_campaigns).filter(F.col("reject_reason").isNull()).select(CAMPAIGN_COLUMNS)
+    return keep_smallest_campaign(cleaned_campaigns(raw_campaigns).filter(F.col("reject_reason").isNull()).select(CAMPAIGN_COLUMNS))
+
+
+def keep_smallest_campaign(campaigns: DataFrame) -> DataFrame:
+    """One row per campaign_id: smallest name, then subject line; missing ones last."""
     name, subject = F.col("campaign_name"), F.col("subject_line")
     return keep_one_per_key(
-        kept, ["campaign_id"], [name.isNull(), name, subject.isNull(), subject], prefer_smallest=True
+        campaigns, ["campaign_id"], [name.isNull(), name, subject.isNull(), subject], prefer_smallest=True
     ).select(CAMPAIGN_COLUMNS)
 
 

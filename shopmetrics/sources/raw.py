@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,3 +151,35 @@ def land_raw_exports(spark: SparkSession, base_dir: str, landing_dir: str) -> Da
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def control_totals(df: DataFrame, name: str) -> DataFrame:
+    """table_name, column_name, rows_read, filled_values, characters of every text column of the raw export ``name``.
+
+    Totals taken before and after a transfer are equal when nothing was lost,
+    cut or shifted between columns. Empty text counts as NULL. One pass over the data.
+    """
+    columns = RAW_COLUMNS[name]
+    sums = df.agg(F.count(F.lit(1)).alias("rows_read"), *[
+        F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c) != "").alias("filled_values"),
+                 F.coalesce(F.sum(F.char_length(c).cast("bigint")), F.lit(0)).alias("characters")).alias(c) for c in columns])
+    return sums.select("rows_read", F.explode(F.array(*columns)).alias("total")).select(
+        F.lit(name).alias("table_name"), "total.column_name", "rows_read", "total.filled_values", "total.characters")
+
+
+def land_csv_exports(spark: SparkSession, csv_dir: str, landing_dir: str) -> DataFrame:
+    """Land the six raw exports from CSV files as the Parquet exports that the loads read.
+
+    Fields are read as text, exactly as written between the commas; quoted ones
+    may hold commas, quotes and line breaks. Empty fields land as NULL. A header
+    that lacks a declared column fails the run before anything of that export is
+    written. Returns the control totals of what landed.
+    """
+    landed = []
+    for name in RAW_COLUMNS:
+        target = raw_path(landing_dir, name)
+        df = read_raw(spark, csv_dir, name, "csv")
+        text = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_COLUMNS[name]]
+        df.select(*text, *[c for c in df.columns if c not in RAW_COLUMNS[name]]).write.mode("errorifexists").parquet(target)
+        landed.append(control_totals(spark.read.parquet(target), name))
+    return reduce(DataFrame.unionByName, landed)
