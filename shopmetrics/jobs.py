@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.params import DEFAULT_WINDOW
 from shopmetrics import streaming
-from shopmetrics.plans import ab, attribution, cleaning, dq, customers, eda, export, finance, incremental, reports, segments, sessions, significance, single_load, spend_watch, trends, visits
+from shopmetrics.plans import ab, attribution, baskets, cleaning, customers, dq, eda, export, finance, first_orders, identities, incremental, journeys
+from shopmetrics.plans import loads, next_orders, profiles, reports, segments, send_time, sessions, significance, single_load, spend_watch, trends, uncertainty
+from shopmetrics.plans import update, visits
 from shopmetrics.plans.warehouse import Warehouse, build_warehouse
 from shopmetrics.plans.warehouse import refresh_warehouse as _refresh
 from shopmetrics.session import new_run_dir
 from shopmetrics.sources.raw import RawExports
+from shopmetrics.sources.raw import land_csv_exports as _land_csv
 from shopmetrics.sources.raw import land_raw_exports as _land
-from shopmetrics.sources.tables import new_version_name, read_table, write_version
+from shopmetrics.sources.tables import kept, new_version_name, read_table, write_version
 
 
 def _raw(spark: SparkSession, raw_dir: str) -> RawExports:
@@ -44,6 +47,11 @@ def _written_warehouse(spark: SparkSession, raw_dir: str, label: str = "warehous
     return Warehouse.read(spark, f"{run_dir}/warehouse")
 
 
+def _with_kept(w: Warehouse, *tables: str) -> Warehouse:
+    """The same warehouse, with the named tables written once, for jobs that read them several times."""
+    return w.replaced({name: kept(w.table(name), name) for name in tables})
+
+
 # ---------------------------------------------------------------- cleaning rules
 
 
@@ -118,6 +126,15 @@ def land_raw_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _land(spark, raw_dir, new_run_dir(spark, "landing"))
 
 
+def land_csv_exports(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return _land_csv(spark, raw_dir, target or new_run_dir(spark, "landing"))
+
+
+def update_warehouse(spark: SparkSession, raw_dir: str, target: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Add the exports in ``raw_dir``, one batch named ``run_id``, to the warehouse in ``target``."""
+    return update.update_warehouse(spark, _raw(spark, raw_dir), target or new_run_dir(spark, "warehouse"), run_id or new_version_name().split(".")[0])
+
+
 def refresh_warehouse(spark: SparkSession, raw_dir: str, target: str | None = None, run_id: str | None = None) -> DataFrame:
     return _refresh(spark, raw_dir, target or new_run_dir(spark, "warehouse"), run_id)
 
@@ -342,10 +359,45 @@ def build_mailing_list(spark: SparkSession, raw_dir: str, target: str | None = N
     return customers.build_mailing_list(_wh(spark, raw_dir), target or new_run_dir(spark, "mailing"))
 
 
+def merge_customer_identities(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    w = _with_kept(_wh(spark, raw_dir), "customers", "email_events")
+    return identities.merge_customer_identities(w, target or new_run_dir(spark, "identities"))
+
+
+def build_customer_profiles(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return profiles.build_customer_profiles(_wh(spark, raw_dir), target or new_run_dir(spark, "profiles"))
+
+
+def email_send_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return send_time.email_send_time(w.email_campaigns, loads.load_email_events(_raw(spark, raw_dir).email_events, w.email_campaigns, w.customers, keep_time=True))
+
+
+def predict_next_orders(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    w = _with_kept(_wh(spark, raw_dir), "customers", "email_campaigns", "email_events", "transactions", "website_sessions")
+    return next_orders.predict_next_orders(w, target or new_run_dir(spark, "next-orders"))
+
+
 def attribute_revenue_to_visits(spark: SparkSession, raw_dir: str) -> DataFrame:
     return visits.attribute_revenue_to_visits(_wh(spark, raw_dir))
 
 
+def attribute_revenue_to_journeys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return journeys.attribute_revenue_to_journeys(_wh(spark, raw_dir))
+
+
+def time_to_first_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return first_orders.time_to_first_order(_wh(spark, raw_dir))
+
+
+def categories_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.categories_bought_together(_wh(spark, raw_dir))
+
+
+def ab_revenue_uncertainty(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return uncertainty.ab_revenue_uncertainty(_wh(spark, raw_dir))
+
+
 def monitor_ad_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spend_watch.monitor_ad_spend(_wh(spark, raw_dir))
 

@@ -262,6 +262,8 @@ def clean_events(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
         blank_to_null(sentence_case(F.col("device_type"))).alias("device_type"),
         blank_to_null(sentence_case(F.col("email_client"))).alias("email_client"),
         F.col("ingested_at"),
+        # The opening to the second, where the source wrote it so; ``open_timestamp`` holds bare dates only.
+        F.when(F.col("open_timestamp").rlike(_CLICK_TS), F.col("open_timestamp").try_cast("timestamp_ntz")).alias("opened_at"),
     )
 
 

@@ -31,3 +31,23 @@ def with_totals_before(df: DataFrame, order: Sequence[str], amounts: Sequence[st
     inside = Window.partitionBy(*within, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     summed = parts.select("*", *[F.coalesce(F.sum(a).over(inside), F.lit(0)).alias(f"_{a}_inside") for a in amounts])
     return summed.join(offsets, same).select(*df.columns, *[(F.col(f"_{a}_inside") + F.col(f"_{a}_offset")).alias(f"{a}_before") for a in amounts])
+
+
+def with_previous(df: DataFrame, order: Sequence[str], columns: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """Add the struct ``previous``: ``columns`` of the row before in ``order`` (NULL first), NULL for the first of each ``within``.
+
+    Rows are range-sorted into parts as above; the first row of a part looks at
+    the last of the part before.
+    """
+    keys = [*within, *order]
+    seen = F.struct(*[F.col(c).alias(f"{i}") for i, c in enumerate(within)], F.struct(*columns).alias("row"))
+    parts = kept(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), "ranges")
+    last = parts.groupBy("_part").agg(F.max_by(seen, F.struct(*keys)).alias("_last"))
+    # One row per part, so this window stays small.
+    ahead = last.select(F.col("_part").alias("_of_part"), F.lag("_last").over(Window.orderBy("_part")).alias("_ahead"))
+    found = parts.withColumn("_inside", F.lag(seen).over(Window.partitionBy("_part").orderBy(*keys))).join(ahead, F.col("_part") == F.col("_of_part"))
+    found = found.withColumn("_before", F.coalesce("_inside", "_ahead"))
+    same = F.lit(True)
+    for i, c in enumerate(within):
+        same = same & F.col(c).eqNullSafe(F.col(f"_before.{i}"))
+    return found.select(*df.columns, F.when(same, F.col("_before.row")).alias("previous"))

@@ -18,13 +18,14 @@ def customer_addresses(w: Warehouse) -> DataFrame:
     """customer_id, address: every usable address a customer is known by, once.
 
     Addresses come from the customer and from all mail sent to them; missing
-    and placeholder addresses are left out.
+    and placeholder addresses are left out. That test follows a write: tested in
+    the same step, the long cleaning expression would be repeated for each placeholder.
     """
     own = w.customers.select("customer_id", "email")
     mailed = with_clean_email(w.email_events.select("customer_id", F.col("email").alias("_as_sent")).distinct(), "_as_sent")
     mailed = mailed.join(own.select("customer_id"), "customer_id", "left_semi").select("customer_id", "email")
-    usable = ~email_invalid(F.col("email")) & (F.col("email") != "")
-    return own.union(mailed).where(usable).select("customer_id", F.col("email").alias("address")).distinct()
+    known = kept(own.union(mailed).select("customer_id", F.col("email").alias("address")).distinct(), "addresses")
+    return known.where(~email_invalid(F.col("address")) & (F.col("address") != ""))
 
 
 def shared_address_links(addresses: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def merge_customer_identities(w: Warehouse, out_dir: str) -> DataFrame:
     Writes the mapping of every customer to ``out_dir/person_ids`` and returns
     it with the number of customers and of distinct addresses of each person.
     """
-    addresses = kept(customer_addresses(w), "addresses")
+    addresses = customer_addresses(w)
     linked = smallest_linked(shared_address_links(addresses)).select(F.col("node").alias("customer_id"), F.col("smallest").alias("person_id"))
     version = new_version_name()
     mapping = w.customers.select("customer_id").join(linked, "customer_id", "left")

@@ -113,26 +113,28 @@ def cleaned_events(raw_events: DataFrame, carry: Sequence[Column] = ()) -> DataF
     return clean_events(raw_events, carry).withColumn("reject_reason", _id_reason(EVENT_ID_PAIRS))
 
 
-def keep_latest_event(events: DataFrame, *parents: str) -> DataFrame:
+def keep_latest_event(events: DataFrame, *parents: str, also: Sequence[str] = ()) -> DataFrame:
     """One row per event_id (and ``parents``): latest ingested_at, then smallest open_timestamp."""
     return keep_one_per_key(
-        events.select(*EVENT_COLUMNS, "ingested_at"),
+        events.select(*EVENT_COLUMNS, "ingested_at", *also),
         ["event_id", *parents],
         [desc(F.col("ingested_at")), asc(F.col("open_timestamp"), "timestamp")],
     )
 
 
-def load_email_events(raw_events: DataFrame, campaigns: DataFrame, customers: DataFrame) -> DataFrame:
+def load_email_events(raw_events: DataFrame, campaigns: DataFrame, customers: DataFrame, keep_time: bool = False) -> DataFrame:
     """Events whose three ids parse and whose campaign and customer were loaded.
 
     Re-sends under new event_ids are all kept; repeats of one event_id keep the
-    latest arrival.
+    latest arrival. ``keep_time`` adds ``opened_at``, the opening to the second
+    where it was written so.
     """
+    also = ["opened_at"] if keep_time else []
     valid = cleaned_events(raw_events).filter(F.col("reject_reason").isNull())
     with_parents = valid.join(campaigns.select("campaign_id"), "campaign_id", "left_semi").join(
         customers.select("customer_id"), "customer_id", "left_semi"
     )
-    return keep_latest_event(with_parents).select(EVENT_COLUMNS)
+    return keep_latest_event(with_parents, also=also).select(*EVENT_COLUMNS, *also)
 
 
 # ---------------------------------------------------------------- transactions
