@@ -98,28 +98,28 @@ def clean_session_fields(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 
-def load_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "customers")
+def load_customers(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return single_load.load_table(spark, raw_dir, target or new_run_dir(spark, "warehouse"), "customers")
 
 
-def load_email_campaigns(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "email_campaigns")
+def load_email_campaigns(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return single_load.load_table(spark, raw_dir, target or new_run_dir(spark, "warehouse"), "email_campaigns")
 
 
-def load_email_events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "email_events")
+def load_email_events(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return single_load.load_table(spark, raw_dir, target or new_run_dir(spark, "warehouse"), "email_events")
 
 
-def load_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "transactions")
+def load_transactions(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return single_load.load_table(spark, raw_dir, target or new_run_dir(spark, "warehouse"), "transactions")
 
 
-def load_marketing_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "marketing_spend")
+def load_marketing_spend(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return single_load.load_table(spark, raw_dir, target or new_run_dir(spark, "warehouse"), "marketing_spend")
 
 
-def load_web_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return single_load.load_table(spark, raw_dir, new_run_dir(spark, "warehouse"), "website_sessions")
+def load_web_sessions(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return single_load.load_table(spark, raw_dir, target or new_run_dir(spark, "warehouse"), "website_sessions")
 
 
 def land_raw_exports(spark: SparkSession, raw_dir: str) -> DataFrame:

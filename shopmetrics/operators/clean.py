@@ -362,6 +362,13 @@ LANDING_PAGES = {"/home": "Home", "/products": "Products", "/sale": "Sale", "/ca
 _SESSION_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
+def whole_part(raw: Column) -> Column:
+    """The largest whole number not above a plain number, read from its text, however many decimals it has."""
+    whole = F.split_part(raw, F.lit("."), F.lit(1)).try_cast("int")
+    below = raw.startswith("-") & F.split_part(raw, F.lit("."), F.lit(2)).rlike("[1-9]")
+    return F.when(is_number(raw), F.when(below, F.try_subtract(whole, F.lit(1))).otherwise(whole))
+
+
 def clean_sessions(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     traffic = F.col("traffic_source")
     duration = F.col("session_duration_seconds")
@@ -389,7 +396,7 @@ def clean_sessions(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
         decimal_or_null(F.col("is_bounce"), 38, 6).try_cast("int").alias("is_bounce"),
         F.when(bot.isNull(), F.lit(None).cast("int"))
         .when(F.trim(bot) == "", F.lit(0))
-        .otherwise(F.floor(decimal_or_null(bot, 38, 6)).try_cast("int"))
+        .otherwise(whole_part(bot))
         .alias("is_bot"),
         F.col("ingested_at"),
     )

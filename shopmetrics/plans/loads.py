@@ -241,9 +241,13 @@ def keep_latest_session(sessions: DataFrame, *parents: str) -> DataFrame:
 
 def load_web_sessions(raw_sessions: DataFrame, customers: DataFrame) -> DataFrame:
     """Human sessions; unknown customers become anonymous, unknown campaigns are kept."""
-    kept = cleaned_sessions(raw_sessions).filter(F.col("reject_reason").isNull())
-    resolved = null_unknown_parent(kept.select(*SESSION_COLUMNS, "ingested_at"), "customer_id", customers.select("customer_id"))
-    return keep_latest_session(resolved).select(SESSION_COLUMNS)
+    return sessions_of_known_customers(cleaned_sessions(raw_sessions).filter(F.col("reject_reason").isNull()), customers).select(SESSION_COLUMNS)
+
+
+def sessions_of_known_customers(sessions: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per session_id; customers who aren't loaded become NULL."""
+    resolved = null_unknown_parent(sessions.select(*SESSION_COLUMNS, "ingested_at"), "customer_id", customers.select("customer_id"))
+    return keep_latest_session(resolved)
 
 
 # ---------------------------------------------------------------- reference SQL

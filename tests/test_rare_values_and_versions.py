@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions import parse_id
 from shopmetrics.operators import clean as C
-from shopmetrics.plans import incremental
+from shopmetrics.operators.clean import whole_part
+from shopmetrics.plans import dq, incremental
 from shopmetrics.plans.export import read_csv, write_csv
 from shopmetrics.plans.single_load import load_table
+from shopmetrics.plans.warehouse import RAW_OF_TABLE, Warehouse
 from shopmetrics.sources.raw import RawExports
 from shopmetrics.sources.tables import committed_in_run, new_version_name, read_table, write_version
 
@@ -75,16 +77,33 @@ def test_the_newest_version_is_read_whatever_the_run_is_called(spark, scratch):
     assert committed_in_run(spark, scratch, "a.b") and not committed_in_run(spark, scratch, "a")
 
 
-@pytest.mark.parametrize("table", ["transactions", "marketing_spend"])
-def test_a_load_writes_its_table_and_counts(spark, odd_dir, scratch, table):
+@pytest.mark.parametrize("table", ["customers", "email_events", "transactions", "marketing_spend", "website_sessions"])
+def test_a_load_writes_its_table_and_reports(spark, odd_dir, scratch, table):
+    raw = RawExports.read(spark, odd_dir)
+    w = Warehouse.from_raw(spark, raw)
     first = load_table(spark, odd_dir, scratch, table)
+    assert first.exceptAll(w.table(table)).count() == w.table(table).exceptAll(first).count() == 0
     counts = read_table(spark, f"{scratch}/_load_counts/{table}").first()
-    assert counts.matches and counts.loaded_rows == first.count() == read_table(spark, f"{scratch}/{table}").count()
-    assert counts.staged_rows == counts.excluded_rows + counts.kept_rows
+    checked = dq.load_counts(raw, w, table).first()
+    assert counts.loaded_rows == counts.expected_rows == checked.loaded_rows == read_table(spark, f"{scratch}/{table}").count()
+    assert (counts.staged_rows, counts.kept_rows, counts.excluded_rows + counts.orphan_rows) == (checked.staged_rows, checked.kept_rows, checked.excluded_rows)
+    assert (counts.orphan_rows > 0) == (table in ("email_events", "transactions"))
+    if table == "marketing_spend":
+        groups = read_table(spark, f"{scratch}/_duplicates/{table}")
+        assert groups.agg({"lines": "sum"}).first()[0] - groups.count() == counts.kept_rows - counts.loaded_rows
+    elif table != "customers":
+        orphans = {tuple(r) for r in read_table(spark, f"{scratch}/_orphans/{table}").collect()}
+        assert orphans == {tuple(r) for r in dq.dq_orphan_keys(raw, w).where(F.col("table_name") == RAW_OF_TABLE[table]).collect()} != set()
     again = load_table(spark, odd_dir, scratch, table)
     assert again.exceptAll(first).count() == first.exceptAll(again).count() == 0
 
 
+def test_a_bot_flag_is_floored_whatever_its_decimals(spark):
+    raw = ["0.9999999", "1", "1.0", "-0.2", "-1.0", " ", "abc", None, "9" * 20]
+    got = spark.createDataFrame([(v,) for v in raw], "v string").select(whole_part(F.col("v"))).collect()
+    assert [r[0] for r in got] == [0, 1, 1, -1, -1, None, None, None, None]
+
+
 def test_first_incremental_run_without_rows_gives_an_empty_table(spark, odd_dir, scratch):
     raw = RawExports.read(spark, odd_dir)
     assert incremental.incremental_load_spend(spark, scratch, raw.marketing_spend.where("false")).count() == 0
