@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shopmetrics.llm.bloom import only_likely
 from shopmetrics.llm.components import components
 from shopmetrics.llm.storage import keep
 from shopmetrics.llm.wordscan import find_words, run_fits, runs, slices, word_hashes
@@ -130,7 +131,8 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([raw[8 * i:8 * j] for i, j in zip(at, at[1:])], pa.binary())],
                                              ["id", "keys"])
 
-    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id")).select("doc_id", "text")
+    # Most texts are dropped where they are read; the join takes out the few that pass by chance.
+    texts = only_likely(docs.select("doc_id", "text"), "doc_id", ids).join(ids, F.col("doc_id") == F.col("id")).select("doc_id", "text")
     return keep(texts.mapInArrow(collect, "id long, keys binary"), "shingles")
 
 
