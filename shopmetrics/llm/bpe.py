@@ -10,14 +10,15 @@ ids are those the library gives for the whole text.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT_PIECES = 1_000_000  # remembered per worker, about 100 MB
-BATCH_BYTES = 12 << 20   # text per call that keeps memory low and repeats many
+KEPT_PIECES = 250_000    # remembered per worker, which lives on after its task
+BATCH_BYTES = 4 << 20    # text per call that keeps memory low and repeats many
 _CUT = "\x01"
 # White space (as Unicode and as the library see it) before a blank, or the cut mark itself.
 _WHOLE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x0b\x1c-\x1f] |\x01"
@@ -33,7 +34,9 @@ class BpeEncoder:
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
-        self._library.encode_special_tokens = True  # their spelling in a text is ordinary text
+        # A special token spelt out in a text may hold blanks, so such texts are encoded whole.
+        special = [re.escape(t.content) for t in self._library.get_added_tokens_decoder().values()]
+        self._whole = "|".join([_WHOLE, *special])
         # The vocabulary spells each byte as one character.
         vocabulary = self._library.get_vocab(with_added_tokens=True)
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -66,7 +69,7 @@ class BpeEncoder:
         Null counts as empty. With ``end``, each text's ids are followed by that id.
         """
         texts = pc.fill_null(texts, "").cast(pa.large_string())
-        whole = pc.match_substring_regex(texts, _WHOLE)
+        whole = pc.match_substring_regex(texts, self._whole)
         # Whole texts stand as one (empty) piece; the others are cut before each blank.
         lists = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", _CUT + " "), _CUT)
         coded = lists.flatten().dictionary_encode()
@@ -90,6 +93,7 @@ class BpeEncoder:
         pool = np.concatenate([self._ids, inner_ids, other_ids, tail])
         pool_at = _starts(np.concatenate([np.diff(self._at), inner_counts, other_counts, [len(tail)]]))
         if known < KEPT_PIECES:
+            new = new[:KEPT_PIECES - known]
             self._known = pa.concat_arrays([self._known, new])
             self._ids, self._at = pool[:pool_at[len(self._known)]].copy(), pool_at[:len(self._known) + 1].copy()
 

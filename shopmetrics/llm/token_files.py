@@ -201,5 +201,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def document_digests(spark: SparkSession, path: str) -> DataFrame:
     """Per document in the files: doc_id, start (ids of all documents before it), n_tokens, ids_crc32."""
     digests = read_token_files(spark, path).select("doc_id", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
-    placed = with_total_before(digests, ["doc_id", "n_tokens", "ids_crc32"], "n_tokens")
+    # Written first: range-sorting reads its rows twice, and these are slow to decode.
+    placed = with_total_before(keep(digests, "digests"), ["doc_id", "n_tokens", "ids_crc32"], "n_tokens")
     return placed.select("doc_id", F.col("before").alias("start"), "n_tokens", "ids_crc32")
