@@ -20,8 +20,8 @@ def _places(keys: np.ndarray) -> list[np.ndarray]:
     return [(mixed * np.uint64(odd)) >> np.uint64(64 - BITS) for odd in _ODD[:HASHES]]
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
-    """The filter's words with the bits of all ``keys`` (one long column) set; at most 2 ** (BITS - 6) rows reach the driver."""
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A filter with the bits of all ``keys`` (one long column) set; at most 2 ** (BITS - 6) rows reach the driver."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             at = np.unique(np.concatenate(_places(rows.column(0).drop_null().to_numpy())))
@@ -34,20 +34,26 @@ def _filter(keys: DataFrame) -> np.ndarray:
     return words
 
 
+def passes(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be among those of the filter ``words``; False is certain."""
+    hit = np.ones(len(keys), bool)
+    for at in _places(keys):
+        hit &= ((words[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1)).astype(bool)
+    return hit
+
+
 def only_likely(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows whose ``column`` (long) is among ``keys`` (one long column), and some others by chance.
 
     Rows with a null are dropped. With very many keys more rows pass, never fewer.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_filter(keys))
+    shared = rows.sparkSession.sparkContext.broadcast(key_filter(keys))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
         for batch in batches:
             key = batch.column(column)
-            hit = pc.is_valid(key).to_numpy(zero_copy_only=False)
-            for at in _places(pc.fill_null(key, 0).to_numpy(zero_copy_only=False)):
-                hit = hit & ((words[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1)).astype(bool)
+            hit = pc.is_valid(key).to_numpy(zero_copy_only=False) & passes(words, pc.fill_null(key, 0).to_numpy(zero_copy_only=False))
             yield batch.filter(pa.array(hit))
 
     return rows.mapInArrow(run, rows.schema)

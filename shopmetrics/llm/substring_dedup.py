@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shopmetrics.llm.bloom import key_filter, passes
 from shopmetrics.llm.storage import keep
 from shopmetrics.llm.wordscan import Words, find_words, run_fits, runs, slices, word_hashes
 
@@ -85,10 +86,14 @@ def repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
     def anchor_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             hashes, text, at = _anchors(find_words(rows.column("text")), length)
+            likely = passes(wanted.value, hashes)
+            hashes, text, at = hashes[likely], text[likely], at[likely]
             yield _batch([hashes.view(np.int64), rows.column("doc_id").to_numpy()[text], at.astype(np.int32)], each)
 
     # Rows are already combined per batch, so they go straight to their key.
     shared = keep(_documents_sharing(texts.mapInArrow(anchor_keys, once).repartition("key")), "anchors")
+    # Most anchors are in one document only and stop where they are found.
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(shared.select("key")))
     places = texts.mapInArrow(anchor_places, each).join(shared, "key")
     found = F.collect_list(F.struct("at", (F.col("doc_id") > F.col("low")).alias("again")))
     flagged = keep(places.groupBy("doc_id").agg(found.alias("found")).select(
