@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 KEPT_PIECES = 250_000    # remembered per worker, which lives on after its task
-BATCH_BYTES = 4 << 20    # text per call that keeps memory low and repeats many
+BATCH_BYTES = 2 << 20    # text per call that keeps memory low and repeats many
 _CUT = "\x01"
 # White space (as Unicode and as the library see it) before a blank, or the cut mark itself.
 _WHOLE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x0b\x1c-\x1f] |\x01"

@@ -79,7 +79,7 @@ def repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
     once, each = "key long, low long, more long", "key long, doc_id long, at int"
 
     def anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, most_bytes=8 << 20):
+        for rows in slices(batches, most_bytes=2 << 20):
             hashes, text, _ = _anchors(find_words(rows.column("text")), length)
             yield _batch(_once_per_batch(hashes, rows.column("doc_id").to_numpy()[text]), once)
 

@@ -33,8 +33,11 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of about ``most_bytes`` of text (one row at least), to bound memory."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about ``most_bytes`` of text (one row at least), to bound memory.
+
+    Python workers outlive their task; what Arrow holds in reserve is given back at its end.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -43,6 +46,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most_bytes: in
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
