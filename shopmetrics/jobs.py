@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.params import DEFAULT_WINDOW
 from shopmetrics import streaming
-from shopmetrics.plans import ab, attribution, baskets, cleaning, customers, dq, eda, export, finance, first_orders, identities, incremental, journeys
-from shopmetrics.plans import loads, next_orders, profiles, reports, segments, send_time, sessions, significance, single_load, spend_watch, trends, uncertainty
-from shopmetrics.plans import update, visits
+from shopmetrics.plans import ab, attribution, baskets, cleaning, customers, dq, eda, export, finance, first_orders, identities, incremental, journeys, mail_frequency
+from shopmetrics.plans import loads, next_orders, profiles, reports, revenue_forecast, segments, send_time, sessions, significance, single_load, spend_watch, trends, uncertainty
+from shopmetrics.plans import update, uplift, visits
 from shopmetrics.plans.warehouse import Warehouse, build_warehouse
 from shopmetrics.plans.warehouse import refresh_warehouse as _refresh
 from shopmetrics.session import new_run_dir
 from shopmetrics.sources.raw import RawExports
 from shopmetrics.sources.raw import land_csv_exports as _land_csv
 from shopmetrics.sources.raw import land_raw_exports as _land
-from shopmetrics.sources.tables import kept, new_version_name, read_table, write_version
+from shopmetrics.sources.tables import new_version_name, read_table, write_version
 
 
 def _raw(spark: SparkSession, raw_dir: str) -> RawExports:
@@ -47,11 +47,6 @@ def _written_warehouse(spark: SparkSession, raw_dir: str, label: str = "warehous
     return Warehouse.read(spark, f"{run_dir}/warehouse")
 
 
-def _with_kept(w: Warehouse, *tables: str) -> Warehouse:
-    """The same warehouse, with the named tables written once, for jobs that read them several times."""
-    return w.replaced({name: kept(w.table(name), name) for name in tables})
-
-
 # ---------------------------------------------------------------- cleaning rules
 
 
@@ -360,7 +355,7 @@ def build_mailing_list(spark: SparkSession, raw_dir: str, target: str | None = N
 
 
 def merge_customer_identities(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
-    w = _with_kept(_wh(spark, raw_dir), "customers", "email_events")
+    w = _wh(spark, raw_dir).write_once("customers", "email_events")
     return identities.merge_customer_identities(w, target or new_run_dir(spark, "identities"))
 
 
@@ -374,10 +369,22 @@ def email_send_time(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def predict_next_orders(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
-    w = _with_kept(_wh(spark, raw_dir), "customers", "email_campaigns", "email_events", "transactions", "website_sessions")
+    w = _wh(spark, raw_dir).write_once("customers", "email_campaigns", "email_events", "transactions", "website_sessions")
     return next_orders.predict_next_orders(w, target or new_run_dir(spark, "next-orders"))
 
 
+def forecast_channel_revenue(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return revenue_forecast.forecast_channel_revenue(_wh(spark, raw_dir), target or new_run_dir(spark, "forecast"))
+
+
+def measure_campaign_uplift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return uplift.measure_campaign_uplift(_wh(spark, raw_dir).write_once("customers", "email_campaigns"))
+
+
+def email_frequency_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return mail_frequency.email_frequency_effect(_wh(spark, raw_dir))
+
+
 def attribute_revenue_to_visits(spark: SparkSession, raw_dir: str) -> DataFrame:
     return visits.attribute_revenue_to_visits(_wh(spark, raw_dir))
 

@@ -20,7 +20,7 @@ from shopmetrics.plans.dq import count_rows, union_all
 from shopmetrics.plans.warehouse import LOAD_ORDER, RAW_OF_TABLE, Warehouse
 from shopmetrics.sources.channels import build_channels
 from shopmetrics.sources.raw import RawExports
-from shopmetrics.sources.tables import batch_names, kept, read_batches, write_batch
+from shopmetrics.sources.tables import batch_names, read_batches, write_batch
 
 
 class Arrivals(NamedTuple):
@@ -72,9 +72,8 @@ def update_warehouse(spark: SparkSession, arrived: RawExports, warehouse_dir: st
         for table in TABLES:
             take_in = ARRIVALS[table]
             write_batch(take_in.merge(take_in.prepare(arrived.table(RAW_OF_TABLE[table]))), f"{warehouse_dir}/{table}", batch)
-        w = updated_warehouse(spark, warehouse_dir)
-        # Written once, since all children are checked against them.
-        w = w.replaced({table: kept(w.table(table), table) for table in ("customers", "email_campaigns")})
+        # All children are checked against these two.
+        w = updated_warehouse(spark, warehouse_dir).write_once("customers", "email_campaigns")
         write_batch(union_all([_table_report(w, arrived, table) for table in TABLES]).coalesce(1), report_dir, batch)
     return read_batches(spark, report_dir, batch).drop("batch")
 

@@ -11,7 +11,7 @@ from shopmetrics.plans import loads
 from shopmetrics.plans.campaign_stats import campaign_event_stats, campaign_order_stats
 from shopmetrics.sources.channels import CHANNEL_SEED, build_channels, build_channels_raw
 from shopmetrics.sources.raw import RawExports
-from shopmetrics.sources.tables import committed_in_run, new_version_name, read_table, write_version
+from shopmetrics.sources.tables import committed_in_run, kept, new_version_name, read_table, write_version
 
 # Load order: every parent before its children.
 LOAD_ORDER = [
@@ -66,6 +66,12 @@ class Warehouse:
         """The same warehouse, with some tables given."""
         return Warehouse({**self._builders, **{name: (lambda df=df: df) for name, df in tables.items()}})
 
+    def write_once(self, *tables: str) -> Warehouse:
+        """Write the named tables, parents first, and read them back from then on, also where other tables build on them."""
+        for name in tables:
+            self._built[name] = kept(self.table(name), name)
+        return self
+
     @classmethod
     def from_raw(cls, spark: SparkSession, raw: RawExports) -> Warehouse:
         """Every table as a lazy plan over the raw exports; nothing runs yet."""
