@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from shopmetrics.llm.storage import keep
 
 BLOCK = 8192  # vectors, and queries, per block
+STEPS = 1 << 40  # cosines closer than one step count as equal
 AT_ONCE = 512  # queries of a block that are compared at a time
 
 
@@ -46,14 +47,17 @@ def _closest(starts: DataFrame, nodes: DataFrame, most: int) -> DataFrame:
     """start, node: for each vector of ``starts`` the best ``most`` of each block of ``nodes``, with their score."""
 
     def compare(asked: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.sort_by("vec_id")
         start, node, k = asked.column("vec_id").to_numpy(), block.column("vec_id").to_numpy(), min(most, block.num_rows)
         found = []
         if asked.num_rows and k:
             x, y = _directions(asked), _directions(block).T
             for i in range(0, len(x), AT_ONCE):
-                score = x[i:i + AT_ONCE] @ y
+                # Scores in whole steps, then the place in the block: ties go to the smaller id.
+                score = np.rint((x[i:i + AT_ONCE] @ y) * STEPS).astype(np.int64) * len(node) - np.arange(len(node))
                 best = np.argpartition(-score, k - 1, axis=1)[:, :k]
-                found.append((np.repeat(start[i:i + AT_ONCE], k), node[best].ravel(), np.take_along_axis(score, best, 1).ravel()))
+                near = -(-np.take_along_axis(score, best, 1) // len(node)) / STEPS
+                found.append((np.repeat(start[i:i + AT_ONCE], k), node[best].ravel(), near.ravel()))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.array([], t) for t in (np.int64, np.int64, np.float64)]
         return pa.table(dict(zip(("start", "node", "near"), columns)))
 
@@ -66,7 +70,10 @@ def _closest(starts: DataFrame, nodes: DataFrame, most: int) -> DataFrame:
 
 
 def cosine(a: Column, b: Column) -> Column:
-    """Cosine of two vectors in double precision."""
+    """Cosine of two vectors in double precision; both are scaled first, so that very small and very large ones have one."""
+    largest = lambda v: F.array(F.array_max(F.transform(v, lambda x: F.abs(x))))
+    scaled = lambda v: F.transform(largest(v), lambda top: F.transform(v, lambda x: x / top))[0]
+    a, b = scaled(a), scaled(b)
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
     return dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
 
@@ -96,5 +103,5 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     found = keep(_closest(starts, nodes, most).withColumn("n", best).where(F.col("n") <= most).select("start", "node"), "found")
     scored = (found.join(members, "node").join(asked, "start").where("member != query_id")
               .select("query_id", F.col("member").alias("vec_id"), cosine(F.col("wanted"), F.col("embedding")).alias("score")))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 12)), "vec_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

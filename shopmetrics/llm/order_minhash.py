@@ -2,9 +2,14 @@
 
 A text is seen as its runs of ``width`` words, each numbered by how often it
 has occurred before. Every entry of the fingerprint takes the two runs of the
-whole text that are smallest under its own hash, puts them back into text order and hashes the
-tuple. So two texts agree in an entry only if they share these runs *in the
-same order*: the likeness follows edit distance, not just common words.
+whole text that are smallest under its own hash, puts them back into text order
+and hashes the tuple. So two texts agree in an entry only if they share these
+runs *in the same order*: the likeness follows edit distance, not just common
+words.
+
+The entries' hashes are one hash counted from different points on: a run's value
+is its distance from the entry's point, going round at the end. So the runs are
+sorted once, and an entry finds its two by a binary search.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, functions as F
 
 ENTRIES = 32
+POINTS = [k * (1 << 64) // ENTRIES - (1 << 63) for k in range(ENTRIES)]  # where each entry's hash starts
 _PLACE = 26       # low bits that hold a position; the hash keeps the others
 _HEX = 4          # digits per entry
 
@@ -36,10 +42,12 @@ def _same_run(x: Column, y: Column) -> Column:
     return F.shiftright(x, _PLACE) == F.shiftright(y, _PLACE)
 
 
-def _two_smallest(values: Column) -> Column:
-    """The two smallest of distinct ``values``, or the only one; two passes cost less than a sort."""
-    return _with(values, lambda v: _with(F.array_min(v), lambda least: F.array_compact(
-        F.array(least, F.array_min(F.filter(v, lambda x: x > least))))))
+def _smaller(values: Column, point: Column) -> Column:
+    """How many of the sorted ``values`` are below ``point``; found by halving steps."""
+    halves = F.array(*[F.lit(1 << b) for b in range(_PLACE, -1, -1)])
+    digits = F.length(F.bin(F.size(values)))
+    return F.aggregate(F.slice(halves, _PLACE + 2 - digits, digits), F.lit(0), lambda n, step: F.when(
+        F.coalesce(F.get(values, n + step - 1) < point, F.lit(False)), n + step).otherwise(n))
 
 
 def _occurrence(runs: Column, x: Column, i: Column) -> Column:
@@ -62,20 +70,20 @@ def fingerprint(text: Column, width: int = 2) -> Column:
     words = F.split(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", "     "), " ")
     runs = _with(words, lambda w: F.sort_array(F.transform(
         w, lambda x, i: _placed(F.xxhash64(x, *[F.get(w, i + k) for k in range(1, width)]), i))))
-    numbered = _with(runs, lambda r: F.transform(
-        r, lambda x, i: _placed(F.xxhash64(F.shiftright(x, _PLACE), _occurrence(r, x, i)), _place(x))))
-
-    def entry(all_runs: Column, seed: Column) -> Column:
-        smallest = _two_smallest(F.transform(all_runs, lambda x: _placed(F.xxhash64(F.shiftright(x, _PLACE), seed), _place(x))))
-        # Back into text order: the position leads, the hash follows.
-        ordered = F.sort_array(F.transform(smallest, lambda x: F.shiftleft(_place(x), 64 - _PLACE - 1).bitwiseOR(
-            F.shiftrightunsigned(x, _PLACE + 1))))
-        tuple_hash = F.aggregate(ordered, F.lit(42).cast("long"),
-                                 lambda h, x: F.xxhash64(h, x.bitwiseAND(F.lit((1 << (64 - _PLACE - 1)) - 1))))
+    numbered = _with(runs, lambda r: F.sort_array(F.transform(
+        r, lambda x, i: _placed(F.xxhash64(F.shiftright(x, _PLACE), _occurrence(r, x, i)), _place(x)))))
+
+    def in_text_order(x: Column, y: Column) -> Column:
+        first, second = F.when(_place(x) < _place(y), x).otherwise(y), F.when(_place(x) < _place(y), y).otherwise(x)
+        return F.xxhash64(F.shiftright(first, _PLACE), F.shiftright(second, _PLACE))
+
+    def entry(all_runs: Column, point: Column) -> Column:
+        tuple_hash = _with(_smaller(all_runs, point), lambda n: in_text_order(
+            F.get(all_runs, n % F.size(all_runs)), F.get(all_runs, (n + 1) % F.size(all_runs))))
         return F.lpad(F.hex(tuple_hash.bitwiseAND(F.lit((1 << 4 * _HEX) - 1))), _HEX, "0")
 
-    seeds = F.array(*[F.lit(k) for k in range(ENTRIES)])
-    return F.lower(_with(numbered, lambda r: F.array_join(F.transform(seeds, lambda s: entry(r, s)), "")))
+    points = F.array(*[F.lit(p) for p in POINTS])
+    return F.lower(_with(numbered, lambda r: F.array_join(F.transform(points, lambda p: entry(r, p)), "")))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -1,5 +1,9 @@
+import glob
+import gzip
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopmetrics.llm import fixity, neighbours
 
@@ -55,13 +59,47 @@ def test_few_vectors_give_few_rows(vectors):
     assert neighbours.search(frame, frame, k=5).count() == 6
 
 
+def test_ties_go_to_smaller_ids(spark):
+    # Made-up vectors: multiples of one, which all have the same cosine; some are tiny.
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=16)
+    rows = [(i, (x * f).tolist()) for i, f in zip(rng.permutation(300).tolist(), [*rng.uniform(0.1, 9, 290), *[1e-200] * 10])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.search(frame, frame.where("vec_id in (0, 250)"), k=5).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4]
+    assert all(r.score == pytest.approx(1) for r in found)
+
+
 def test_audit_finds_every_damaged_record(spark):
     # Made-up records; the replica has a changed, a lost and an added one.
-    rows = [(f"f{i % 3}", 300_000 * i, f"record {i}") for i in range(60)] + [("f0", 7, None)]
+    rows = [(f"f{i % 3}" if i % 3 else None, 300_000 * i, f"record {i}") for i in range(60)] + [("f1", 7, None), ("f1", 7, "same place")]
     damaged = [r for r in rows if r[1] != 300_000 * 11] + [("f9", 0, "new")]
-    damaged = [(f, o, "rotten") if o == 300_000 * 40 else (f, o, r) for f, o, r in damaged]
-    first, second = (spark.createDataFrame(r, "file string, offset long, record string") for r in (rows, damaged))
+    damaged = [(f, o, "rotten") if o in (300_000 * 40, 300_000 * 9) else (f, o, r) for f, o, r in damaged]
+    first, second = (fixity.hash_records(spark.createDataFrame(r, "file string, offset long, record string")) for r in (rows, damaged))
     found = {(r.file, r.offset, r.fault) for r in fixity.audit(first, second).collect()}
-    assert found == {("f2", 3_300_000, "missing"), ("f1", 12_000_000, "changed"), ("f9", 0, "extra")}
+    assert found == {("f2", 3_300_000, "missing"), ("f1", 12_000_000, "changed"), ("", 2_700_000, "changed"), ("f9", 0, "extra")}
     assert fixity.audit(first, first).count() == 0
     assert fixity.audit(first.where("false"), first.where("false")).count() == 0
+
+
+def test_audit_of_written_files(spark, scratch):
+    # Made-up pages, among them an empty one, one that ends in blank lines and one that quotes a record.
+    body = {i: f"page {i} \u00e9 " * (i * 40 + 1) for i in range(400)} | {3: None, 5: "x\r\n\r\n", 6: "a\r\n\r\nWARC/1.1\r\nb", 399: "end\r\n\r\n"}
+    lost, rotten = {0, 6, 200, 398}, {10, 201}
+
+    def written(rows, name):
+        frame = spark.createDataFrame(rows, "id long, html string").coalesce(1)
+        fixity.write_warc(frame.select(fixity.warc_record(F.col("id"), F.lit(None).cast("string"), F.col("html")).alias("record")), f"{scratch}/{name}")
+        return fixity.read_warc(spark, f"{scratch}/{name}")
+
+    first = written(list(body.items()), "first")
+    second = written([(i, "?" + t[1:] if i in rotten else t) for i, t in body.items() if i not in lost], "second")
+    found = sorted((r.record_id.removeprefix("urn:record:"), r.fault) for r in fixity.audit(first, second).collect())
+    assert found == sorted([(str(i), "missing") for i in lost] + [(str(i), "changed") for i in rotten] + [("", "missing")])
+    # Offsets are those of the file.
+    (path,) = glob.glob(f"{scratch}/first/*.gz")
+    data = gzip.open(path).read()
+    offsets = {r.record_id: r.offset for r in first.collect()}
+    assert all(data[offsets[f"urn:record:{i}"]:].startswith(b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:record:%d>" % i) for i in body)
+    cut = written([(1, "a"), (2, "b")], "short")
+    assert fixity.audit(cut, cut).count() == 0
