@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shopmetrics.llm.names import with_plain_names
 from shopmetrics.llm.storage import with_total_before
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,8 +72,14 @@ def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents of the mix, repeated or cut as ``mixed`` says, with the columns of ``docs``.
 
     ``doc_id`` must be unique. A cut text is its first words joined by one
-    blank; its ``n_chars``, if there is such a column, follows.
+    blank; its ``n_chars``, if there is such a column, follows. Null texts and
+    those without words aren't in the mix. Other columns pass through, whatever
+    their names.
     """
+    return with_plain_names(docs, lambda plain: _repeated_or_cut(plain, mixed))
+
+
+def _repeated_or_cut(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     taken = mixed.where("taken > 0").select(F.col("doc_id").alias("_id"), "size", "taken")
     rows = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn(
         "_words", F.explode(F.transform(F.sequence(F.lit(0), F.expr("cast((taken - 1) div size as int)")),
@@ -82,4 +89,4 @@ def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(F.col("_words") < F.col("size"), F.char_length("text").cast(docs.schema["n_chars"].dataType))
                                .otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+    return rows

@@ -162,7 +162,8 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
     """Learn from the texts of ``docs`` that ``labels`` (doc_id and a 0/1 column) marks.
 
     At most ``most`` labelled rows are used, chosen by a hash of their id; rows
-    without a label are left out. Only these rows' features reach the driver.
+    without a label are left out. Only these rows' features reach the driver;
+    of documents with the same id and label, one counts.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
     known = known.orderBy(F.xxhash64("_id"), "_id", "_label").limit(most)
@@ -175,7 +176,8 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
 
     marked = docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_label")
     schema = "doc_id long, _label int, " + ", ".join(f"{f} double" for f in FEATURES)
-    rows = marked.mapInArrow(run, schema).toPandas().sort_values(["doc_id", "_label", *FEATURES])
+    one = marked.mapInArrow(run, schema).groupBy("doc_id", "_label").agg(F.min(F.struct(*FEATURES)).alias("x"))
+    rows = one.select("doc_id", "_label", "x.*").toPandas().sort_values(["doc_id", "_label"])
     return fit(rows[FEATURES].to_numpy(float), rows["_label"].to_numpy(float))
 
 

@@ -16,8 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from shopmetrics.llm.bloom import key_filter, passes
+from shopmetrics.llm.names import with_plain_names
 from shopmetrics.llm.storage import keep
 from shopmetrics.llm.wordscan import Words, find_words, run_fits, runs, slices, word_hashes
 
@@ -130,10 +132,14 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     have no words. ``doc_id`` must be unique and not null. Other columns pass
     through, but for clashing ones, which are replaced.
     """
-    columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
+    return with_plain_names(docs, lambda plain: _without_repeats(plain, length), added=("n_words", "n_removed", "kept"))
+
+
+def _without_repeats(docs: DataFrame, length: int) -> DataFrame:
+    columns = docs.columns
     found = repeated_windows(docs, length).select(F.col("doc_id").alias("_id"), F.col("windows").alias("_windows"))
-    joined = docs.select(*columns).join(keep(found, "repeats"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    schema = docs.select(*columns).schema.simpleString()[7:-1]
+    joined = docs.join(keep(found, "repeats"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    added = "n_words long, n_removed long, kept string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
@@ -151,7 +157,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
                 [*(rows.column(c) for c in columns), pa.array(np.diff(words.first)), pa.array(np.diff(words.first) - np.diff(before)), kept],
                 [*columns, "n_words", "n_removed", "kept"])
 
-    return joined.mapInArrow(run, f"{schema}, n_words long, n_removed long, kept string".replace(":", " "))
+    return joined.mapInArrow(run, StructType(docs.schema.fields + StructType.fromDDL(added).fields))
 
 
 def _joined(words: Words, left: np.ndarray) -> pa.Array:
