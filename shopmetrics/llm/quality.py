@@ -22,6 +22,7 @@ from shopmetrics.llm.wordscan import find_words, run_fits, runs, slices, text_by
 FEATURES = ["bytes", "words", "bytes_per_word", "upper", "symbols", "digits", "accents", "line_breaks",
             "distinct_words", "distinct_runs", "symbol_ends", "longest_word", "top_byte"]
 LABELLED = 20_000  # most labelled rows to learn from
+SLICE_BYTES = 1 << 18  # text looked at together; a worker needs some 40 times as much
 
 _KIND = np.zeros(256, np.uint8)  # 1 A-Z, 2 a-z, 3 digits, 4 white space, 5 other ASCII, 6 beyond ASCII
 _KIND[:128], _KIND[128:] = 5, 6
@@ -37,14 +38,22 @@ def _distinct(keys: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return np.bincount((packed[first] >> np.uint64(64 - bits)).astype(np.int64), minlength=n)
 
 
+def _count(hits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How many of ``hits`` are true from each of ``at`` to the next."""
+    out, filled = np.zeros(len(at) - 1, np.int64), np.flatnonzero(np.diff(at))
+    if len(filled):
+        out[filled] = np.add.reduceat(hits, at[filled], dtype=np.int64)
+    return out
+
+
 def features(texts: pa.Array) -> np.ndarray:
     """One row of FEATURES per text; shares are 0 where there is nothing to count (null or empty texts)."""
     words = find_words(texts)
     data, at = text_bytes(texts)
     n, size = len(at) - 1, np.diff(at)
-    kind = np.stack([np.concatenate([[0], np.cumsum(_KIND[data] == k)]) for k in (1, 2, 3, 5, 6)])
-    upper, lower, digits, symbols, accents = np.diff(kind[:, at])
-    breaks = np.diff(np.concatenate([[0], np.cumsum(data == 0x0A)])[at])
+    kind = _KIND[data]
+    upper, lower, digits, symbols, accents = (_count(kind == k, at) for k in (1, 2, 3, 5, 6))
+    breaks = _count(data == 0x0A, at)
     number, text = np.diff(words.first), words.text_of_word()
     hashes = word_hashes(words)
     fits = run_fits(words, 3)
@@ -169,7 +178,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
     known = known.orderBy(F.xxhash64("_id"), "_id", "_label").limit(most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, most_bytes=SLICE_BYTES):
             x = features(rows.column("text"))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("_label"), *(pa.array(c) for c in x.T)],
                                              ["doc_id", "_label", *FEATURES])
@@ -187,7 +196,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     kept = docs.select(*columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, most_bytes=SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(model.score(features(rows.column("text"))))], [*columns, "score"])
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
