@@ -135,6 +135,22 @@ def loaded(spark, data_root):
     return Warehouse.read(spark, path)
 
 
+def test_model_functions_take_no_subquery_along(spark, capsys):
+    day = next_orders.CUTOFF - dt.timedelta(days=730)
+    w = warehouse(
+        spark, customers=([(1, None), (2, day)], "customer_id long, signup_date date"), website_sessions=([], "customer_id long, session_date date"),
+        transactions=([(1, day, 20.0), (1, after(0), 5.0)], "customer_id long, transaction_date date, revenue double"),
+        email_campaigns=([], "campaign_id long, send_date date"),
+        email_events=([], "campaign_id long, customer_id long, sent_status string, click_timestamp timestamp_ntz"))
+    features = next_orders.customer_features(w, next_orders.CUTOFF)
+    assert {r.customer_id: r.yearly_orders for r in features.collect()} == {1: pytest.approx(np.log(2)), 2: 0}
+    scored = next_orders.score(features, next_orders.learn(w, next_orders.CUTOFF))
+    capsys.readouterr()
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "UDF(" in plan and "subquery" not in plan.lower()
+
+
 def test_predictions_keep_their_quality_and_ignore_the_future(spark, loaded, scratch):
     scores = next_orders.predict_next_orders(loaded, scratch).cache()
     quality = {r.measure: r.value for r in spark.read.parquet(f"{scratch}/quality/*").collect()}
