@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +43,11 @@ class BpeEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self._token_bytes[i] = len(token)
-        self._known = pa.array([], pa.large_string())
+        self._known: dict[str, int] = {}
         self._ids, self._at = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(x.ids, np.uint32) for x in self._library.encode_batch(texts, add_special_tokens=False)]
+        ids = [np.array(x.ids, np.uint32) for x in self._library.encode_batch_fast(texts, add_special_tokens=False)]
         return np.concatenate([np.empty(0, np.uint32), *ids]), np.array([len(x) for x in ids], np.int64)
 
     def _after_blanks(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +56,7 @@ class BpeEncoder:
         for i in range(0, len(pieces), _TOGETHER):
             part = pieces[i:i + _TOGETHER]
             joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part.cast(pa.string())), "")[0]
-            got = np.array(self._library.encode(joined.as_py(), add_special_tokens=False).ids, np.uint32)
+            got = self._each([joined.as_py()])[0]
             token_end = np.cumsum(self._token_bytes[got])
             piece_end = np.cumsum(pc.binary_length(part).to_numpy())
             last = np.searchsorted(token_end, piece_end)
@@ -77,7 +78,7 @@ class BpeEncoder:
         first = _starts(pc.list_value_length(lists).to_numpy())
 
         # Each distinct piece gets a place in the pool: remembered ones, then new ones, then whole texts.
-        place = pc.fill_null(pc.index_in(pieces, value_set=self._known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place = np.fromiter(map(self._known.get, pieces.to_numpy(zero_copy_only=False), repeat(-1)), np.int64, len(pieces))
         blank = pc.starts_with(pieces, " ").to_numpy(zero_copy_only=False)
         inner, outer = np.flatnonzero((place < 0) & blank), np.flatnonzero((place < 0) & ~blank)
         rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
@@ -93,8 +94,7 @@ class BpeEncoder:
         pool = np.concatenate([self._ids, inner_ids, other_ids, tail])
         pool_at = _starts(np.concatenate([np.diff(self._at), inner_counts, other_counts, [len(tail)]]))
         if known < KEPT_PIECES:
-            new = new[:KEPT_PIECES - known]
-            self._known = pa.concat_arrays([self._known, new])
+            self._known.update(zip(new[:KEPT_PIECES - known].to_numpy(zero_copy_only=False), count(known)))
             self._ids, self._at = pool[:pool_at[len(self._known)]].copy(), pool_at[:len(self._known) + 1].copy()
 
         if end is not None:

@@ -19,7 +19,7 @@ from shopmetrics.llm.storage import keep, with_total_before
 from shopmetrics.llm.wordscan import slices
 
 LONGEST_CODE = 18
-BLOCK_IDS = 1 << 16
+BLOCK_IDS = 1 << 18  # a block's runs are decoded side by side, so long blocks need fewer steps
 STEP = 256  # ids between noted bit offsets
 
 
