@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,18 +42,21 @@ def passes(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return hit
 
 
-def only_likely(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def only_likely(rows: DataFrame, column: str, keys: DataFrame, then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+                schema: str | None = None) -> DataFrame:
     """The rows whose ``column`` (long) is among ``keys`` (one long column), and some others by chance.
 
     Rows with a null are dropped. With very many keys more rows pass, never fewer.
+    ``then`` turns what is left into rows of ``schema`` in the same Python
+    worker; a step of its own would need a second worker per task.
     """
     shared = rows.sparkSession.sparkContext.broadcast(key_filter(keys))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
         for batch in batches:
             key = batch.column(column)
             hit = pc.is_valid(key).to_numpy(zero_copy_only=False) & passes(words, pc.fill_null(key, 0).to_numpy(zero_copy_only=False))
             yield batch.filter(pa.array(hit))
 
-    return rows.mapInArrow(run, rows.schema)
+    return rows.mapInArrow(lambda batches: then(likely(batches)), schema or rows.schema)

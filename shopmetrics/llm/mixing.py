@@ -9,6 +9,7 @@ whole epochs first.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shopmetrics.llm.names import with_plain_names
@@ -58,8 +59,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), epochs: int = 3
     sources = placed.groupBy("source").agg(F.sum("size").alias("n")).collect()
     weight = in_turn([r.source for r in sources], weights)
     targets = fill_targets(np.array([r.n for r in sources], float), np.array([weight[r.source] for r in sources], float), epochs)
-    recipe = docs.sparkSession.createDataFrame(
-        [(r.source, r.n, float(t)) for r, t in zip(sources, targets)], "_source string, source_size long, target double")
+    # An Arrow table becomes rows without Python workers of its own on the executors.
+    recipe = docs.sparkSession.createDataFrame(pa.table({
+        "_source": pa.array([r.source for r in sources], pa.string()), "source_size": pa.array([r.n for r in sources], pa.int64()),
+        "target": pa.array(targets, pa.float64())}))
     budget = F.floor("target")
     full = F.coalesce(F.try_divide(budget - budget % F.greatest("source_size", F.lit(1)), F.col("source_size")), F.lit(0)).cast("long")
     rest = budget - full * F.col("source_size") - F.col("before")

@@ -122,7 +122,7 @@ def least_estimate(similarity: float, minima: int, bits: int) -> float:
 
 
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """id and keys (its sorted shingle hashes) of the documents in ``ids`` (id)."""
+    """id and keys (its sorted shingle hashes) of the documents in ``ids`` (id), and of a few others by chance."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
@@ -131,9 +131,8 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([raw[8 * i:8 * j] for i, j in zip(at, at[1:])], pa.binary())],
                                              ["id", "keys"])
 
-    # Most texts are dropped where they are read; the join takes out the few that pass by chance.
-    texts = only_likely(docs.select("doc_id", "text"), "doc_id", ids).join(ids, F.col("doc_id") == F.col("id")).select("doc_id", "text")
-    return keep(texts.mapInArrow(collect, "id long, keys binary"), "shingles")
+    # Most texts are dropped where they are read, and none is shuffled; later joins take out the few that pass by chance.
+    return keep(only_likely(docs.select("doc_id", "text"), "doc_id", ids, collect, "id long, keys binary"), "shingles")
 
 
 def _long_signatures(sets: DataFrame) -> DataFrame:
