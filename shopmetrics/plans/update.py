@@ -38,6 +38,8 @@ ARRIVALS = {
     "transactions": Arrivals(incremental.valid_transactions, incremental.merge_transactions),
     "website_sessions": Arrivals(incremental.valid_sessions, incremental.merge_sessions),
 }
+# Their loads keep no row without a known customer.
+ALWAYS_WITH_CUSTOMER = {"customers", "email_events", "transactions"}
 # Parents come before their children, as in a full load.
 TABLES = [table for table in LOAD_ORDER if table in ARRIVALS]
 
@@ -80,6 +82,9 @@ def update_warehouse(spark: SparkSession, arrived: RawExports, warehouse_dir: st
 
 def _table_report(w: Warehouse, arrived: RawExports, table: str) -> DataFrame:
     loaded = w.table(table)
-    with_customer = F.count("customer_id") if "customer_id" in loaded.columns else F.lit(None).cast("bigint")
+    if table in ALWAYS_WITH_CUSTOMER:  # counting rows needs their keys only, not which of several rows is kept
+        with_customer = count_rows()
+    else:
+        with_customer = F.count("customer_id") if "customer_id" in loaded.columns else F.lit(None).cast("bigint")
     return loaded.agg(count_rows().alias("loaded_rows"), with_customer.alias("customer_rows")).select(
         F.lit(table).alias("table_name"), arrived.table(RAW_OF_TABLE[table]).select(count_rows()).scalar().alias("arrived_rows"), "loaded_rows", "customer_rows")

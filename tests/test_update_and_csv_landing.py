@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shopmetrics.plans import update
+from shopmetrics.plans import incremental, update
 from shopmetrics.plans.warehouse import Warehouse
 from shopmetrics.sources.raw import RAW_COLUMNS, RAW_SCHEMAS, RawExports, SchemaMismatch, control_totals, land_csv_exports, read_raw
 
@@ -52,6 +52,21 @@ def test_every_batch_leaves_the_tables_of_a_full_load(spark, odd_dir, scratch, m
     assert sorted(map(tuple, update.update_warehouse(spark, part(1), scratch, "one").collect()), key=repr) == reported
 
 
+def test_counting_rows_leaves_the_other_columns_unread(spark):
+    ids = spark.range(1, 5)
+    made_up = lambda name: ids.select(*[F.col("id").cast("string").alias(c) for c in RAW_COLUMNS[name]], F.lit("2024-01-02").cast("timestamp_ntz").alias("ingested_at"))
+    raw = RawExports.of({name: made_up(name) for name in ("raw_email_events", "raw_transactions")})
+    campaigns, customers = ids.select(F.col("id").alias("campaign_id")), ids.where("id < 4").select(F.col("id").alias("customer_id"))
+    w = Warehouse({
+        "email_events": lambda: incremental.events_from(incremental.valid_events(raw.email_events), campaigns, customers),
+        "transactions": lambda: incremental.transactions_from(incremental.valid_transactions(raw.transactions), customers)})
+    for table in ("email_events", "transactions"):
+        report = update._table_report(w, raw, table)
+        assert [tuple(r) for r in report.collect()] == [(table, 4, 3, 3)]
+        assert w.table(table).where("customer_id is null").count() == 0
+        assert "max(" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_csv_values_land_as_they_were(spark, scratch):
     # Made-up values that are hard to carry through a text file.
     hard = [" edge ", 'say "hi", ok', "back\\slash\\", "two\nlines", "win\r\nlines", "\U0001F525 né", "n/a", "'", '"', "#no comment", ",", "\\\"", "1,5", "NULL"]
